@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARTS = ("year", "month", "day", "hour")
+PARTS = ["year", "month", "day", "hour"]
 # Digit groups per level: year, month, day, hour.
 _LEVELS = (r"(\d{4})", r"(\d{2})", r"(\d{2})", r"(\d{2})")
 _LEVELS_PLAIN = (r"\d{4}", r"\d{2}", r"\d{2}", r"\d{2}")

@@ -44,7 +44,8 @@ def iso_instant_to_ntz(text) -> Column:
         F.when(g[10] == "-", -1).otherwise(1)
         * (g[11].try_cast("int") * 60 + g[12].try_cast("int"))
     )
-    valid = (matched & (g[6].try_cast("int") < 60) & (g[12].try_cast("int") < 60))
+    offset_ok = (g[9] == "Z") | (g[12].try_cast("int") < 60)
+    valid = F.coalesce(matched & (g[6].try_cast("int") < 60) & offset_ok, F.lit(False))
     return F.when(valid & local.isNotNull(),
                   F.timestamp_add("MINUTE", -offset_min, local))
 

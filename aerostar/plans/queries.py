@@ -248,3 +248,298 @@ def stale_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_pollutant_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of active pollutant readings per station."""
     return reports.approx_pollutant_quantiles(_star(spark, sf_dir))
+
+
+# Star schema checks -------------------------------------------------------
+
+def _before(staging_rows: DataFrame, cutoff: _dt.datetime) -> DataFrame:
+    """Staging rows whose ingestion hour (year, month, day, hour) is before ``cutoff``."""
+    from aerostar.functions.times import ingestion_time as _ingestion_time
+    hour = _ingestion_time(*[F.col(p).try_cast("int") for p in ("year", "month", "day", "hour")])
+    return staging_rows.where(hour < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the nine data tests on the stored star and report each result."""
+    from aerostar.operators import quality
+    star = _star(spark, sf_dir)
+    wh = _warehouse(spark, "star")
+    stored = models.Star(wh.replace("fact_air_quality", star.fact),
+                         wh.replace("dim_station", star.dim_station),
+                         wh.replace("dim_sensor", star.dim_sensor))
+    return wh.replace("data_checks", quality.run_checks(stored))
+
+
+def not_null_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows failing the not-null tests on dimension keys and fact columns."""
+    from aerostar.operators import quality
+    return quality.not_null_violations(_star(spark, sf_dir))
+
+
+def unique_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dimension key values held by more than one dimension row."""
+    from aerostar.operators import quality
+    return quality.unique_violations(_star(spark, sf_dir))
+
+
+def relationship_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact rows whose ids are missing from the previous run's dimensions."""
+    from aerostar.operators import quality
+    stg = open_tables(spark, sf_dir).staging
+    prior_base = models.build_base(_before(stg, PRIOR_CUTOFF))
+    fact = models.build_fact(models.build_base(stg))
+    return quality.relationship_violations(fact, models.build_dim_station(prior_base),
+                                           models.build_dim_sensor(prior_base))
+
+
+def fact_key_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """(station, sensor, weather time) keys held by more than one fact row."""
+    from aerostar.operators import quality
+    return quality.fact_key_duplicates(_star(spark, sf_dir).fact)
+
+
+def station_attribute_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stations whose dimension rows disagree on name or position."""
+    from aerostar.operators import quality
+    return quality.station_attribute_conflicts(_star(spark, sf_dir).dim_station)
+
+
+def dedupe_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the staging table with repeated rows collapsed and counted."""
+    from aerostar.operators import quality
+    rows = quality.dedupe_staging(open_tables(spark, sf_dir).staging)
+    return _warehouse(spark, "dedupe").replace("stg_air_quality_dedup", rows)
+
+
+# Incremental maintenance --------------------------------------------------
+
+def high_water_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored base and fact marks and the stored fact row count."""
+    stg = _before(open_tables(spark, sf_dir).staging, PRIOR_CUTOFF)
+    base = models.build_base(stg)
+    fact = models.build_fact(base)
+    return spark.range(1).select(
+        base.select(F.max("weather_timestamp")).scalar().alias("base_mark"),
+        fact.select(F.max("weather_timestamp")).scalar().alias("fact_mark"),
+        fact.select(F.count(F.lit(1))).scalar().cast("bigint").alias("stored_rows"))
+
+
+def rows_after_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned staging rows strictly later than the stored fact's mark."""
+    from aerostar.operators import incremental
+    stg = open_tables(spark, sf_dir).staging
+    stored = models.build_fact(models.build_base(_before(stg, PRIOR_CUTOFF)))
+    return incremental.newer_than(models.build_base(stg),
+                                  incremental.high_water_mark(stored))
+
+
+def _incremental_table(spark: SparkSession, sf_dir: str, name: str, fact: bool) -> DataFrame:
+    from aerostar.operators import incremental
+    stg = open_tables(spark, sf_dir).staging
+
+    def model(rows):
+        base = models.build_base(rows)
+        return models.build_fact(base) if fact else base
+
+    wh = _warehouse(spark, name)
+    wh.replace(name, model(_before(stg, PRIOR_CUTOFF)))
+    mark = wh.table(name).agg(F.max("weather_timestamp")).first()[0]
+    wh.append(name, incremental.newer_than(model(stg), mark))
+    return wh.table(name)
+
+
+def base_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh a stored base table with staging rows after its mark."""
+    return _incremental_table(spark, sf_dir, "base_air_quality", fact=False)
+
+
+def fact_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh a stored fact table with base rows after the fact's own mark."""
+    return _incremental_table(spark, sf_dir, "fact_air_quality", fact=True)
+
+
+UPSERT_BATCH_START = _dt.datetime(2025, 9, 28, 12)
+
+
+def upsert_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge an overlapping fact batch into the stored fact on its composite key."""
+    from aerostar.operators import incremental
+    fact = models.build_fact(models.build_base(open_tables(spark, sf_dir).staging))
+    wh = _warehouse(spark, "upsert")
+    target = wh.replace("fact_air_quality",
+                        fact.where(F.col("ingestion_time") < F.lit(PRIOR_CUTOFF)
+                                   .cast("timestamp_ntz")))
+    batch = fact.where(F.col("ingestion_time") >= F.lit(UPSERT_BATCH_START)
+                       .cast("timestamp_ntz"))
+    return wh.replace("fact_air_quality", incremental.upsert(target, batch))
+
+
+def refresh_with_lookback(spark: SparkSession, sf_dir: str, lookback_hours: float = 6) -> DataFrame:
+    """Base refresh that re-reads a window before the mark and merges on the key."""
+    from aerostar.operators import incremental
+    stg = open_tables(spark, sf_dir).staging
+    wh = _warehouse(spark, "lookback")
+    target = wh.replace("base_air_quality", models.build_base(_before(stg, PRIOR_CUTOFF)))
+    merged = incremental.upsert_with_lookback(models.build_base(stg), target, lookback_hours)
+    return wh.replace("base_air_quality", merged)
+
+
+# End-to-end refresh -------------------------------------------------------
+
+def _refresh(spark: SparkSession, sf_dir: str, run_hour: str | None) -> DataFrame:
+    from aerostar.plans import refresh
+    t = open_tables(spark, sf_dir)
+    wh = _warehouse(spark, "refresh")
+    refresh.build_warehouse(wh, t.staging)
+    hour = parse_run_hour(run_hour) if run_hour else None
+    return refresh.refresh(spark, t.reading_docs, t.weather_docs, t.station_catalog,
+                           new_workspace(spark, "lake"), wh, hour)
+
+
+def refresh_hour(spark: SparkSession, sf_dir: str, run_hour: str = EXAMPLE_RUN_HOUR) -> DataFrame:
+    """Carry one run hour from landed files to a refreshed, checked star."""
+    return _refresh(spark, sf_dir, run_hour)
+
+
+def refresh_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry every landed hour at once to a refreshed, checked star."""
+    return _refresh(spark, sf_dir, None)
+
+
+def hour_by_hour_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay hourly refreshes over every landed hour, ascending, from empty."""
+    from aerostar.functions.paths import path_hour
+    from aerostar.operators import incremental
+    from aerostar.operators.landing import current_files
+    t = open_tables(spark, sf_dir)
+    staged = staging.stage(t.reading_docs, t.weather_docs, t.station_catalog)
+    batches = models.build_fact(models.build_base(staging.load_rows(staged)))
+    hours = (current_files(t.reading_docs)
+             .select(path_hour("source_path", "openaq").alias("ingestion_time"))
+             .where(F.col("ingestion_time").isNotNull()).distinct())
+    from pyspark.sql import Window
+    seq = hours.withColumn("position", F.row_number().over(Window.orderBy("ingestion_time")))
+    return incremental.replay_hours(batches, seq)
+
+
+def restage_touched_hours(spark: SparkSession, sf_dir: str,
+                          since: _dt.datetime = _dt.datetime(2025, 10, 15)) -> DataFrame:
+    """Restage exactly the hours named by files landed after ``since``."""
+    from aerostar.plans import restage
+    t = open_tables(spark, sf_dir)
+    lake = new_workspace(spark, "staged")
+    return restage.restage_touched_hours(spark, t.reading_docs, t.weather_docs,
+                                         t.station_catalog, lake, since)
+
+
+# Landing zone audits ------------------------------------------------------
+
+def document_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed and hour folder: files, landings, copies, late landings, stations."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    return inventory.document_inventory(t.reading_docs, t.weather_docs)
+
+
+def landing_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed and day: how late files land after the hour their path names."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    return inventory.landing_lag(t.reading_docs, t.weather_docs)
+
+
+def feed_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per station and day: hours with reading files, weather files and both."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    return inventory.feed_coverage(t.reading_docs, t.weather_docs)
+
+
+def weather_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Station-hours where only one of the two feeds landed."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    return inventory.weather_gaps(t.reading_docs, t.weather_docs)
+
+
+def quarantine_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the current files that cannot be staged, with the reason."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    bad = inventory.quarantine_documents(t.reading_docs, t.weather_docs)
+    return _warehouse(spark, "quarantine").replace("quarantined_documents", bad)
+
+
+def parse_time_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reading times and weather epochs that are missing or unusable."""
+    from aerostar.operators import inventory
+    t = open_tables(spark, sf_dir)
+    return inventory.parse_time_failures(t.reading_docs, t.weather_docs)
+
+
+def implausible_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings whose value is missing or negative."""
+    from aerostar.operators import inventory
+    return inventory.implausible_readings(open_tables(spark, sf_dir).reading_docs)
+
+
+def kelvin_range_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weather files whose temperatures fall outside a plausible Kelvin range."""
+    from aerostar.operators import inventory
+    return inventory.kelvin_range_check(open_tables(spark, sf_dir).weather_docs)
+
+
+def approx_distinct_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landing day: estimated distinct stations and sensors reporting."""
+    from aerostar.operators import inventory
+    return inventory.approx_distinct_sensors(open_tables(spark, sf_dir).reading_docs)
+
+
+# Station catalog ----------------------------------------------------------
+
+def country_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per station of a country's catalog pages."""
+    from aerostar.operators import catalog
+    return catalog.country_catalog(open_tables(spark, sf_dir).station_catalog)
+
+
+def pollable_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalog stations with usable (present, non-zero) coordinates."""
+    from aerostar.operators import catalog
+    return catalog.pollable_stations(open_tables(spark, sf_dir).station_catalog)
+
+
+def station_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a repeatable sample of 20 stations as one JSON array document."""
+    from aerostar.operators import catalog
+    from aerostar.sources.landing import read_stations
+    from aerostar.sources.sample import write_station_sample
+    sample = catalog.sample_stations(open_tables(spark, sf_dir).station_catalog)
+    path = new_workspace(spark, "station_sample")
+    write_station_sample(sample, path)
+    return read_stations(spark, path)
+
+
+def parameter_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalog parameter names that differ from a known name only by case or spaces."""
+    from aerostar.operators import catalog
+    return catalog.parameter_name_variants(open_tables(spark, sf_dir).station_catalog)
+
+
+def duplicate_catalog_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalog listings that name one sensor more than once."""
+    from aerostar.operators import catalog
+    return catalog.duplicate_catalog_sensors(open_tables(spark, sf_dir).station_catalog)
+
+
+def unknown_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reporting sensors missing from their station's catalog entry."""
+    from aerostar.operators import catalog
+    t = open_tables(spark, sf_dir)
+    return catalog.unknown_sensors(t.reading_docs, t.station_catalog)
+
+
+def pollutant_weather_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per pollutant: least-squares fit of readings on four weather measures."""
+    from aerostar.operators import regression
+    return regression.pollutant_weather_regression(_star(spark, sf_dir))

@@ -77,8 +77,9 @@ class Warehouse:
         if not versions:
             self.replace(name, observed, partition_by)
         else:
-            observed.write.mode("append").format("parquet").saveAsTable(
-                self.qualified(f"{name}__v{versions[-1]}"))
+            physical = self.qualified(f"{name}__v{versions[-1]}")
+            cols = self.spark.table(physical).columns
+            observed.select(*cols).write.insertInto(physical)
         return int(obs.get.get("rows", 0))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
