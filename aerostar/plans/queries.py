@@ -543,3 +543,75 @@ def pollutant_weather_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per pollutant: least-squares fit of readings on four weather measures."""
     from aerostar.operators import regression
     return regression.pollutant_weather_regression(_star(spark, sf_dir))
+
+
+# Streaming ----------------------------------------------------------------
+
+def _landing_sources(sf_dir: str):
+    from aerostar import schemas
+    from aerostar.streaming.sources import LandingSource
+    return (LandingSource(sf_dir, schemas.READING_DOCS, "reading_docs.parquet"),
+            LandingSource(sf_dir, schemas.WEATHER_DOCS, "weather_docs.parquet"))
+
+
+def stream_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the landing tables as streams; the lake ends equal to a batch staging."""
+    from aerostar.streaming import stage as streams
+    t = open_tables(spark, sf_dir)
+    readings, weather = _landing_sources(sf_dir)
+    run = new_workspace(spark, "stream_stage")
+    streams.stream_stage(spark, readings, weather, t.station_catalog, f"{run}/lake",
+                         f"{run}/checkpoint")
+    return read_staged(spark, f"{run}/lake")
+
+
+def refresh_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep the star current from the landing streams, rebuilding touched hours."""
+    from aerostar.plans import refresh
+    from aerostar.streaming import stage as streams
+    t = open_tables(spark, sf_dir)
+    wh = _warehouse(spark, "stream_refresh")
+    refresh.build_warehouse(wh, t.staging)
+    readings, weather = _landing_sources(sf_dir)
+    run = new_workspace(spark, "stream_refresh")
+    streams.stream_refresh(spark, readings, weather, t.station_catalog, f"{run}/lake", wh,
+                           f"{run}/checkpoint")
+    return wh.table(refresh.FACT)
+
+
+def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live per-hour counters of the reading feed."""
+    from aerostar.streaming import monitors
+    readings, _ = _landing_sources(sf_dir)
+    run = new_workspace(spark, "hourly_counts")
+    monitors.stream_hourly_counts(spark, readings, f"{run}/counts", f"{run}/checkpoint")
+    return monitors.read_hourly_counts(spark, f"{run}/counts")
+
+
+def stream_latest_conditions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest value of every sensor, maintained as reading files land."""
+    from aerostar.streaming import monitors
+    readings, _ = _landing_sources(sf_dir)
+    wh = _warehouse(spark, "latest_values")
+    monitors.stream_latest_values(spark, readings, wh, "latest_values",
+                                  new_workspace(spark, "latest_values_checkpoint"))
+    return wh.table("latest_values")
+
+
+def stream_freshness_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stations silent for more than three hours behind the feed's latest landing."""
+    from aerostar.streaming import monitors
+    readings, _ = _landing_sources(sf_dir)
+    wh = _warehouse(spark, "freshness")
+    monitors.stream_freshness_alerts(spark, readings, wh, "freshness_alerts",
+                                     new_workspace(spark, "freshness_checkpoint"))
+    return wh.table("freshness_alerts")
+
+
+def stream_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine bad landings of both feeds as they arrive."""
+    from aerostar.streaming import monitors
+    readings, weather = _landing_sources(sf_dir)
+    run = new_workspace(spark, "quarantine_stream")
+    monitors.stream_quarantine(spark, readings, weather, f"{run}/sink", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/sink")

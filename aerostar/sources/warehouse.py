@@ -90,5 +90,10 @@ class Warehouse:
             return
         physical = self.qualified(f"{name}__v{versions[-1]}")
         cols = self.spark.table(physical).columns
-        (df.select(*cols).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").insertInto(physical))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*cols).write.mode("overwrite").insertInto(physical)
+        finally:
+            self.spark.conf.set(key, previous)
