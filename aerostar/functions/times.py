@@ -14,7 +14,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    """The epoch origin as a UTC wall-clock time."""
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
 
 # YYYY-MM-DDTHH:MM:SS, an optional fraction, then Z or a +hh:mm / -hh:mm offset.
 ISO_INSTANT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))$"
@@ -58,7 +62,7 @@ def is_iso_instant(text) -> Column:
 def epoch_seconds_to_ntz(seconds, limit: float = EPOCH_LIMIT) -> Column:
     """Epoch seconds to UTC wall-clock time; NULL when NULL or beyond ``limit``."""
     s = _col(seconds)
-    return F.when(F.abs(s) <= F.lit(limit), F.timestamp_add("SECOND", s, EPOCH))
+    return F.when(F.abs(s) <= F.lit(limit), F.timestamp_add("SECOND", s, _epoch()))
 
 
 def to_utc_ntz(instant) -> Column:
@@ -80,7 +84,7 @@ def seconds_between(start, end) -> Column:
 
 def epoch_seconds(ntz) -> Column:
     """Seconds since the epoch of a UTC wall-clock time (tz-independent)."""
-    return F.timestamp_diff("SECOND", EPOCH, _col(ntz))
+    return F.timestamp_diff("SECOND", _epoch(), _col(ntz))
 
 
 def parse_run_hour(token: str) -> _dt.datetime:

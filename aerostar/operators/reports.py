@@ -29,10 +29,9 @@ LIMIT_UNITS = "µg/m³"
 # Eight-point compass sectors of 45 degrees, starting with north.
 SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
-NEWEST_FIRST = [F.col("ingestion_time").desc_nulls_last(),
-                F.col("weather_timestamp").desc_nulls_last(),
-                F.col("parameter_measurement_time").desc_nulls_last(),
-                F.col("parameter_value").desc_nulls_last()]
+# Tie-break of "newest row": each column descending, NULLs lowest.
+NEWEST_ORDER = ["ingestion_time", "weather_timestamp", "parameter_measurement_time",
+                "parameter_value"]
 
 
 def _as_of(fact: DataFrame, as_of: _dt.datetime | None) -> Column:
@@ -69,7 +68,8 @@ def newest_rows(fact: DataFrame) -> DataFrame:
     Planned as a per-pair top-1 with a partial limit before the shuffle, so a
     pair with many rows sends one row per map task.
     """
-    w = Window.partitionBy("station_id", "sensor_id").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("station_id", "sensor_id").orderBy(
+        *[F.col(c).desc_nulls_last() for c in NEWEST_ORDER])
     return (fact.where(F.col("station_id").isNotNull() & F.col("sensor_id").isNotNull())
             .withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n"))
 
