@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 
 @dataclass
 class LandingSource:
-    """Landed documents of one feed: a folder of Parquet files and a file glob."""
+    """Landed documents of one feed: a folder of Parquet files and a file glob.
+
+    Files are found in all subfolders, since landing zones are foldered by
+    hour; in a stream each new file is processed exactly once.
+    """
 
     folder: str
     schema: StructType
@@ -18,14 +22,15 @@ class LandingSource:
     max_files_per_trigger: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("pathGlobFilter", self.glob)
+        reader = (spark.readStream.schema(self.schema).option("pathGlobFilter", self.glob)
+                  .option("recursiveFileLookup", True))
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.folder)
 
     def batch(self, spark: SparkSession) -> DataFrame:
         return (spark.read.schema(self.schema).option("pathGlobFilter", self.glob)
-                .parquet(self.folder))
+                .option("recursiveFileLookup", True).parquet(self.folder))
 
 
 def run_until_caught_up(query) -> None:
