@@ -51,31 +51,59 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def _summary(table: str, column: str, check: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"), "failures",
-        (F.col("failures") == 0).alias("passed"))
+def _dimension_checks(dim: DataFrame, table: str, column: str) -> DataFrame:
+    """not_null and unique failures of one dimension key in one pass."""
+    per_key = dim.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("unique"))
+    return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.explode(F.array(
+                             F.struct(F.lit("not_null").alias("check_name"),
+                                      F.col("not_null").cast("bigint").alias("failures")),
+                             F.struct(F.lit("unique").alias("check_name"),
+                                      F.col("unique").cast("bigint").alias("failures")))).alias("c"))
+
+
+def _fact_checks(star: Star) -> DataFrame:
+    """The fact's five tests from one scan of the fact.
+
+    Each dimension's distinct keys are joined to the fact with a marker
+    column; a non-NULL fact key whose marker stays NULL has no parent.
+    """
+    fact = star.fact.select("station_id", "sensor_id", "parameter_measurement_time")
+    for column, parent in (("station_id", star.dim_station), ("sensor_id", star.dim_sensor)):
+        keys = broadcast_if_bounded(parent.select(column).where(F.col(column).isNotNull())
+                                    .distinct().withColumn(f"has_{column}", F.lit(True)))
+        fact = fact.join(keys, column, "left")
+    orphan = {c: F.col(c).isNotNull() & F.col(f"has_{c}").isNull()
+              for c in ("station_id", "sensor_id")}
+    tests = [("station_id", "not_null", F.col("station_id").isNull()),
+             ("station_id", "relationships", orphan["station_id"]),
+             ("sensor_id", "not_null", F.col("sensor_id").isNull()),
+             ("sensor_id", "relationships", orphan["sensor_id"]),
+             ("parameter_measurement_time", "not_null",
+              F.col("parameter_measurement_time").isNull())]
+    counts = fact.agg(*[F.count_if(cond).cast("bigint").alias(f"{col}:{check}")
+                        for col, check, cond in tests])
+    return counts.select(F.lit("fact_air_quality").alias("table_name"), F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.lit(check).alias("check_name"),
+                 F.col(f"`{col}:{check}`").alias("failures"))
+        for col, check, _ in tests])).alias("c")).select("table_name", "c.column_name",
+                                                         "c.check_name", "c.failures")
 
 
 def run_checks(star: Star) -> DataFrame:
-    """The nine declared tests as (table, column, check, failures, passed)."""
-    tables = _tables(star)
-    parts = []
-    for table, column in [("dim_station", "station_id"), ("dim_sensor", "sensor_id")]:
-        parts.append(_summary(table, column, "not_null", check_not_null(tables[table], column)))
-        parts.append(_summary(table, column, "unique", check_unique(tables[table], column)))
-    for column, parent in RELATIONSHIP_TESTS:
-        parts.append(_summary("fact_air_quality", column, "not_null",
-                              check_not_null(star.fact, column)))
-        parts.append(_summary("fact_air_quality", column, "relationships",
-                              check_relationship(star.fact, column, tables[parent], column)))
-    parts.append(_summary("fact_air_quality", "parameter_measurement_time", "not_null",
-                          check_not_null(star.fact, "parameter_measurement_time")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The nine declared tests as (table, column, check, failures, passed).
+
+    Each dimension is aggregated once and the fact is scanned once.
+    """
+    dims = (_dimension_checks(star.dim_station, "dim_station", "station_id")
+            .unionByName(_dimension_checks(star.dim_sensor, "dim_sensor", "sensor_id"))
+            .select("table_name", "column_name", "c.check_name", "c.failures"))
+    return (dims.unionByName(_fact_checks(star))
+            .withColumn("passed", F.col("failures") == 0)
+            .select(*CHECK_COLUMNS))
 
 
 def not_null_violations(star: Star) -> DataFrame:
