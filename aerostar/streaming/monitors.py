@@ -106,11 +106,12 @@ def stream_freshness_alerts(spark: SparkSession, readings: LandingSource, wh: Wa
     """
     last = (readings.stream(spark)
             .select(station_id_from_path("source_path").alias("station_id"), "landed_at")
-            .where(F.col("station_id").isNotNull())
             .groupBy("station_id").agg(F.max("landed_at").alias("last_landed_at")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Files without a station still count for the feed's latest landing.
         feed_latest = batch.select(F.max("last_landed_at")).scalar()
+        batch = batch.where(F.col("station_id").isNotNull())
         silent = F.floor((F.unix_micros(feed_latest) - F.unix_micros("last_landed_at")) / 1e6)
         alerts = (batch.where(F.col("last_landed_at")
                               < feed_latest - F.make_dt_interval(
