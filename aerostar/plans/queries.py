@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.times import parse_run_hour
 from aerostar.operators import flatten, landing, models, reports, staging
+from aerostar.operators.enrich import WEATHER_VALUES
 from aerostar.operators.enrich import attach_sensors as _attach_sensors
 from aerostar.operators.enrich import attach_weather as _attach_weather
 from aerostar.plans.tables import open_tables
@@ -78,12 +79,7 @@ def attach_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined = _attach_weather(flatten.flatten_readings(t.reading_docs),
                              flatten.flatten_weather(t.weather_docs))
     return joined.select("doc_id", "station_id", "sensor_id", "value", "measurement_time",
-                         "year", "month", "day", "hour", *_attach_weather_values())
-
-
-def _attach_weather_values() -> list[str]:
-    from aerostar.operators.enrich import WEATHER_VALUES
-    return WEATHER_VALUES
+                         "year", "month", "day", "hour", *WEATHER_VALUES)
 
 
 # Staging -----------------------------------------------------------------
