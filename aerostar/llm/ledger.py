@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def content_digest(text: Column) -> Column:
@@ -17,7 +18,8 @@ def content_digest(text: Column) -> Column:
 
 def open_ledger(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The ledger's rows as of now; an absent ledger is created empty."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    spark.range(0, 0, 1, 1).select(columns).write.mode("ignore").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
 

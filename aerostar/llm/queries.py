@@ -46,6 +46,11 @@ def spans_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
 
 
+def findings_of(kind: str) -> Column:
+    """How many findings are of one kind."""
+    return F.size(F.filter("findings", lambda f: f.kind == kind)).cast("bigint")
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per kind and all spans.
 
@@ -56,8 +61,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     spans = spans_text(F.col("findings"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("findings", lambda f, kind=kind: f.kind == kind)).cast("bigint").alias(f"n_{kind}")
-          for kind in ("assign", "access", "hex")],
+        *[findings_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
