@@ -69,17 +69,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of ``data``; equal bytes hash alike anywhere.
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of ``values``; equal runs hash alike anywhere.
 
-    A polynomial hash from one running sum: the sum over a span, divided by
-    the power of the base at its start, doesn't depend on where it lies.
+    A polynomial hash from one running sum: the sum over a run, divided by the
+    power of the base at its start, doesn't depend on where it lies.
     """
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
+    powers = np.full(len(values) + 1, _BASE, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
     powers[1:] = _INVERSE
     np.multiply.accumulate(powers, out=powers)
     return mixed((sums[ends] - sums[starts]) * powers[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of the bytes ``data``."""
+    return run_hashes(_BYTE_CODES[data], starts, ends)

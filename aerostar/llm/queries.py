@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import bpe, quality_model, quality_rules, secrets, simhash, token_counts
+from aerostar.llm import (
+    bpe, chat, decontamination, line_dedup, passages, quality_model, quality_rules, secrets, simhash, token_counts,
+)
 from aerostar.session import new_workspace
 
 TOKEN_LIMIT = 512
@@ -90,3 +92,35 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality-rule verdict of every document."""
     return quality_rules.apply_rules(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of links to earlier lines and the lines to remove."""
+    documents = table(spark, folder, "documents")
+    repeated = line_dedup.repeated_lines(documents).groupBy("doc_id").agg(
+        F.sum("n_matches").alias("n_links"),
+        F.sort_array(F.collect_list(F.struct("line", "first_match"))).alias("removed_lines"))
+    return (documents.select("doc_id").join(repeated, "doc_id", "left")
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0))))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format chat records and read turns and trained text back from the result."""
+    turns = F.col("turns")
+    trained = F.array_join(F.transform(F.filter(turns, lambda t: t.trained), lambda t: t.text), "")
+    told = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return (chat.format_chats(records)
+            .select("conv_id", "formatted", chat.read_turns(F.col("formatted"), F.col("loss_runs")).alias("turns"))
+            .select("conv_id", F.size(turns).cast("bigint").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+                    F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+                    F.length("formatted").cast("bigint").alias("formatted_chars")))

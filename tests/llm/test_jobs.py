@@ -13,7 +13,7 @@ from tests.llm.test_per_document import brute_spans
 
 @pytest.fixture(scope="module")
 def folder(data_dir):
-    return str(data_dir / "sf0.001")
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="module")
