@@ -73,7 +73,10 @@ class LineSets:
         level = np.concatenate([[0], np.cumsum(levels[(hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)], dtype=np.int64)])
         tokens = ((run_hashes(hashes, at, at + WORDS) >> np.uint64(8)).astype(np.int64)
                   | (level[at + WORDS] - level[at]) << 56)
-        order = np.lexsort((tokens, line[at]))
+        order = np.argsort(tokens)
+        # The smallest type that holds the line numbers: 16 bits are sorted in linear time.
+        small = line[at].astype(np.min_scalar_type(int(line.max(initial=0))))
+        order = order[np.argsort(small[order], kind="stable")]
         tokens, at = tokens[order], at[order]
         new_line = np.diff(line[at], prepend=-1) != 0
         fresh = new_line | (np.diff(tokens, prepend=-1) != 0)
@@ -84,26 +87,6 @@ class LineSets:
         self.line = line[at[self.starts[:-1]]] - first_line[self.owner]
         spread = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(self.tokens.astype(np.uint64)))])
         self.digest = mixed(spread[self.starts[1:]] - spread[self.starts[:-1]]).view(np.int64)
-        self.rarest = self.tokens[self.starts[:-1]]
-
-    def per_text(self, count: int, owner: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-        """Rows of ``fields``, which belong to texts in the order of ``owner``, as one list per text."""
-        ends = pa.array(np.searchsorted(owner, np.arange(count + 1)).astype(np.int32))
-        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields)))
-
-
-def lines(text: Column, levels: np.ndarray) -> Column:
-    """array<struct<line, digest, rarest>> of each text; lines with equal token sets agree in both."""
-    def listed(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in text_blocks(texts):
-            sets = LineSets(block, levels)
-            parts.append(sets.per_text(len(block), sets.owner, line=sets.line.astype(np.int32),
-                                       digest=sets.digest, rarest=sets.rarest))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-            [("line", pa.int32()), ("digest", pa.int64()), ("rarest", pa.int64())])))
-
-    return F.arrow_udf(listed, "array<struct<line:int,digest:bigint,rarest:bigint>>")(text)
 
 
 def prefix_length(size, similarity: float):
@@ -111,8 +94,13 @@ def prefix_length(size, similarity: float):
     return size - np.ceil(similarity * size - SLACK).astype(np.int64) + 1
 
 
-def prefixes(text: Column, levels: np.ndarray, similarity: float) -> Column:
-    """array<struct<token, line, digest>>: the first tokens of every line of each text."""
+def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
+    """array<struct<token, line, digest, place>>: the first tokens of every line of each text.
+
+    Lines with equal token sets agree in digest and in the token at place 0.
+    """
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64()), ("place", pa.int32())]))
+
     def listed(texts: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(texts):
@@ -120,12 +108,14 @@ def prefixes(text: Column, levels: np.ndarray, similarity: float) -> Column:
             place = np.arange(len(sets.tokens)) - np.repeat(sets.starts[:-1], sets.sizes)
             first = place < np.repeat(prefix_length(sets.sizes, similarity), sets.sizes)
             number = np.repeat(np.arange(len(sets.sizes)), sets.sizes)[first]
-            parts.append(sets.per_text(len(block), sets.owner[number], token=sets.tokens[first],
-                                       line=sets.line[number].astype(np.int32), digest=sets.digest[number]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-            [("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64())])))
+            rows = pa.StructArray.from_arrays(
+                [pa.array(sets.tokens[first]), pa.array(sets.line[number].astype(np.int32)),
+                 pa.array(sets.digest[number]), pa.array(place[first].astype(np.int32))], fields=list(kind.value_type))
+            ends = np.searchsorted(sets.owner[number], np.arange(len(block) + 1)).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), rows))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint>>")(text)
+    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,place:int>>")(text)
 
 
 def token_sets(text: Column, wanted: Column, levels: np.ndarray) -> Column:
@@ -171,21 +161,31 @@ def matches_on(token: int, rows: list[tuple], within: bool, similarity: float) -
             yield doc, line, *first
 
 
-def compare(members: DataFrame, similarity: float) -> DataFrame:
-    """Similar pairs (doc_id, line, first_id, first_line) among rows (token, doc_id, line, tokens).
+def work_on_tokens(members: DataFrame) -> DataFrame:
+    """Rows (token, low, high, piece, doc_id, line): which lines are compared in which piece of work.
 
-    The lines of a token are dealt into pieces of about PIECE. Every two pieces,
-    and each with itself, are one piece of work, so a token that very many lines
-    share is spread over tasks and none holds more than two pieces at a time.
+    Tokens that the very same lines share would repeat the same comparisons;
+    the rarest of them stands for all. The lines of a token are dealt into
+    pieces of about PIECE. Every two pieces, and each with itself, are one piece
+    of work, so a token that very many lines share is spread over tasks and none
+    holds more than two pieces at a time.
     """
-    sizes = stored(members.groupBy("token").agg(F.ceil(F.count("*") / PIECE).alias("pieces")), "sizes")
+    same_lines = ["n", "mark", "other_mark"]
+    tokens = stored(members.groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("mark"),
+        F.bit_xor(F.xxhash64(F.lit(1), "digest")).alias("other_mark"))
+        .groupBy(same_lines).agg(F.min("token").alias("token"))
+        .select("token", F.ceil(F.col("n") / PIECE).alias("pieces")), "tokens")
     piece, other = F.col("piece"), F.col("other")
-    dealt = (members.join(sizes, "token")
-             .withColumn("piece", F.pmod(F.xxhash64("doc_id", "line"), F.col("pieces")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
-             .select("token", F.least(piece, other).alias("low"), F.greatest(piece, other).alias("high"),
-                     "piece", "doc_id", "line", "tokens"))
+    return (members.join(tokens, "token")
+            .withColumn("piece", F.pmod(F.xxhash64("doc_id", "line"), F.col("pieces")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
+            .select("token", F.least(piece, other).alias("low"), F.greatest(piece, other).alias("high"),
+                    "piece", "doc_id", "line"))
+
 
+def compare(work: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (doc_id, line, first_id, first_line) from pieces of work with the lines' ``tokens``."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
         for (token, low, high), group in groupby(rows, key=lambda row: row[:3]):
@@ -195,7 +195,8 @@ def compare(members: DataFrame, similarity: float) -> DataFrame:
                     [pa.array(column, kind) for column, kind in zip(zip(*found), PAIR_TYPES)],
                     ["doc_id", "line", "first_id", "first_line"])
 
-    return (dealt.repartition("token", "low", "high")
+    return (work.select("token", "low", "high", "piece", "doc_id", "line", "tokens")
+            .repartition("token", "low", "high")
             .sortWithinPartitions("token", "low", "high", "doc_id", "line")
             .mapInArrow(compared, "doc_id bigint, line int, first_id bigint, first_line int"))
 
@@ -216,23 +217,24 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs, text = docs.select("doc_id", "text"), F.col("text")
     levels, place = word_levels(docs), F.struct("doc_id", "line")
 
-    listed = stored(docs.select("doc_id", F.inline(lines(text, levels))), "lines")
-    equal = stored(listed.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = stored(docs.select("doc_id", F.inline(first_tokens(text, levels, similarity))), "first_tokens")
+    lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line")
+    equal = stored(lines.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first < last").select("digest", "rarest", "first"), "equal_lines")
-    copies = (maybe_in(listed, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
+    copies = (maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
               .select("doc_id", "line", F.col("first").alias("match")).distinct())
 
     # Tokens that at least two different sets have among their first ones, and those sets.
-    first_tokens = docs.select("doc_id", F.inline(prefixes(text, levels, similarity)))
-    shared = stored(first_tokens.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                     .where("low < high").select("token"), "shared_tokens")
-    members = stored(maybe_in(first_tokens, "token", shared).join(shared, "token")
-                     .groupBy("token", "digest").agg(F.min(place).alias("place")).select("token", "place.*"), "members")
-    wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    sets = stored(maybe_in(docs, "doc_id", members).join(wanted, "doc_id")
+    members = stored(maybe_in(first, "token", shared).join(shared, "token")
+                     .groupBy("token", "digest").agg(F.min(place).alias("at")).select("token", "digest", "at.*"), "members")
+    work = stored(work_on_tokens(members), "work")
+    wanted = work.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    sets = stored(maybe_in(docs, "doc_id", work).join(wanted, "doc_id")
                   .select("doc_id", F.inline(token_sets(text, F.col("wanted"), levels)))
                   .dropDuplicates(["doc_id", "line"]), "token_sets")
-    similar = compare(members.join(sets, ["doc_id", "line"]), similarity).select(
+    similar = compare(work.join(sets, ["doc_id", "line"]), similarity).select(
         "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"))
     return (copies.union(similar).groupBy("doc_id", "line")
             .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match")))
