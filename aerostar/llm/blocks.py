@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at a time by one task. A longer single text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -69,20 +70,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(maxsize=4)
+def powers(base: int, size: int) -> np.ndarray:
+    """1, base, base ** 2, ... modulo 2 ** 64."""
+    steps = np.full(size, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each run of ``values``; equal runs hash alike anywhere.
 
     A polynomial hash from one running sum: the sum over a run, divided by the
     power of the base at its start, doesn't depend on where it lies.
     """
-    powers = np.full(len(values) + 1, _BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
+    size = max(2 * BLOCK_BYTES, 1 << len(values).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
-    powers[1:] = _INVERSE
-    np.multiply.accumulate(powers, out=powers)
-    return mixed((sums[ends] - sums[starts]) * powers[starts])
+    np.cumsum(values * powers(_BASE, size)[:len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, size)[starts])
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

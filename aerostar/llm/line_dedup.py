@@ -95,11 +95,12 @@ def prefix_length(size, similarity: float):
 
 
 def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
-    """array<struct<token, line, digest, place>>: the first tokens of every line of each text.
+    """array<struct<token, line, digest, size, place>>: the first tokens of every line of each text.
 
-    Lines with equal token sets agree in digest and in the token at place 0.
+    ``size`` is the size of the line's token set. Lines with equal token sets agree in digest and in the token at place 0.
     """
-    kind = pa.list_(pa.struct([("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64()), ("place", pa.int32())]))
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64()),
+                              ("size", pa.int32()), ("place", pa.int32())]))
 
     def listed(texts: pa.Array) -> pa.Array:
         parts = []
@@ -110,12 +111,13 @@ def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
             number = np.repeat(np.arange(len(sets.sizes)), sets.sizes)[first]
             rows = pa.StructArray.from_arrays(
                 [pa.array(sets.tokens[first]), pa.array(sets.line[number].astype(np.int32)),
-                 pa.array(sets.digest[number]), pa.array(place[first].astype(np.int32))], fields=list(kind.value_type))
+                 pa.array(sets.digest[number]), pa.array(sets.sizes[number].astype(np.int32)),
+                 pa.array(place[first].astype(np.int32))], fields=list(kind.value_type))
             ends = np.searchsorted(sets.owner[number], np.arange(len(block) + 1)).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), rows))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,place:int>>")(text)
+    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,size:int,place:int>>")(text)
 
 
 def token_sets(text: Column, wanted: Column, levels: np.ndarray) -> Column:
@@ -148,19 +150,35 @@ def matches_on(token: int, rows: list[tuple], within: bool, similarity: float) -
     ``rows`` are (piece, doc_id, line, tokens) in order of doc_id and line. A
     pair that meets on several tokens is left to the rarest, the least of them.
     """
-    known = [(piece, doc, line, len(tokens), len(tokens) - bisect_left(tokens, token), frozenset(tokens))
-             for piece, doc, line, tokens in rows]
-    for (_, doc, line, size, rest, tokens), (_, *first, first_size, first_rest, others) in pairs_to_compare(known, within):
+    known = []
+    for piece, doc, line, tokens in rows:
+        at = bisect_left(tokens, token)
+        known.append((piece, doc, line, len(tokens), len(tokens) - at, frozenset(tokens[:at]), frozenset(tokens)))
+    for (_, doc, line, size, rest, rarer, tokens), (_, *first, first_size, first_rest, others_rarer, others) in (
+            pairs_to_compare(known, within)):
+        if not rarer.isdisjoint(others_rarer):
+            continue
         if min(size, first_size) < similarity * max(size, first_size) - SLACK:
             continue
         least = similarity / (1 + similarity) * (size + first_size) - SLACK
         if min(rest, first_rest) < least:
             continue
-        shared = tokens & others
-        if len(shared) >= least and min(shared) == token:
+        if len(tokens & others) >= least:
             yield doc, line, *first
 
 
+def with_partners(members: DataFrame, similarity: float) -> DataFrame:
+    """``members`` without lines that can't match any line of the token by length and place.
+
+    If the token is the rarest that two similar lines share, what follows it in
+    either line is at least the overlap that they need. The shortest line of
+    the token needs the least.
+    """
+    shortest = stored(members.groupBy("token").agg(F.min("size").alias("shortest")), "shortest")
+    least = similarity / (1 + similarity) * (F.col("size") + F.col("shortest")) - SLACK
+    return members.join(shortest, "token").where(F.col("size") - F.col("place") >= least).drop("shortest")
+
+
 def work_on_tokens(members: DataFrame) -> DataFrame:
     """Rows (token, low, high, piece, doc_id, line): which lines are compared in which piece of work.
 
@@ -174,7 +192,7 @@ def work_on_tokens(members: DataFrame) -> DataFrame:
     tokens = stored(members.groupBy("token").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("mark"),
         F.bit_xor(F.xxhash64(F.lit(1), "digest")).alias("other_mark"))
-        .groupBy(same_lines).agg(F.min("token").alias("token"))
+        .where("n > 1").groupBy(same_lines).agg(F.min("token").alias("token"))
         .select("token", F.ceil(F.col("n") / PIECE).alias("pieces")), "tokens")
     piece, other = F.col("piece"), F.col("other")
     return (members.join(tokens, "token")
@@ -228,8 +246,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                     .where("low < high").select("token"), "shared_tokens")
     members = stored(maybe_in(first, "token", shared).join(shared, "token")
-                     .groupBy("token", "digest").agg(F.min(place).alias("at")).select("token", "digest", "at.*"), "members")
-    work = stored(work_on_tokens(members), "work")
+                     .groupBy("token", "digest").agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("place").alias("place"))
+                     .select("token", "digest", "size", "place", "at.*"), "members")
+    work = stored(work_on_tokens(with_partners(members, similarity)), "work")
     wanted = work.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     sets = stored(maybe_in(docs, "doc_id", work).join(wanted, "doc_id")
                   .select("doc_id", F.inline(token_sets(text, F.col("wanted"), levels)))
