@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerostar.functions.cleaning import KNOWN_PARAMETERS
 from aerostar.functions.paths import path_hour
 from aerostar.operators.flatten import flatten_catalog_sensors, flatten_readings
-from aerostar.operators.joins import broadcast_if_bounded
+from aerostar.operators.joins import sized_side
 
 DEFAULT_COUNTRY = 79
 
@@ -89,9 +89,9 @@ def unknown_sensors(reading_docs: DataFrame, catalog: DataFrame) -> DataFrame:
                 .where(F.col("station_id").isNotNull() & F.col("sensor_id").isNotNull())
                 .select("station_id", "sensor_id",
                         path_hour("source_path", "openaq").alias("h")))
-    pairs = broadcast_if_bounded(
+    pairs = sized_side(
         flatten_catalog_sensors(catalog).select("station_id", "sensor_id").dropna().distinct())
-    listed = broadcast_if_bounded(
+    listed = sized_side(
         catalog.select(F.col("id").alias("station_id")).dropna().distinct()
         .withColumn("station_listed", F.lit(True)))
     unknown = (readings.join(pairs, ["station_id", "sensor_id"], "left_anti")

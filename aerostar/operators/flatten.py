@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostar import schemas
 from aerostar.functions.paths import path_parts, station_digits
-from aerostar.operators.landing import current_files, decode_weather_body, weather_body_ok
+from aerostar.operators.landing import current_files, decode_weather_body
 
 
 def flatten_readings(reading_docs: DataFrame, resolve: bool = True) -> DataFrame:
@@ -33,14 +33,13 @@ def flatten_readings(reading_docs: DataFrame, resolve: bool = True) -> DataFrame
 def flatten_weather(weather_docs: DataFrame, resolve: bool = True) -> DataFrame:
     """One row per current weather file with the ten measures and ``dt``.
 
-    The body is decoded with a declared schema in permissive mode, so
-    truncated text, error objects and empty text yield NULL measures and
+    Truncated text, error objects and empty text yield NULL measures and
     ``body_ok = false`` instead of failing the job.
     """
     docs = current_files(weather_docs) if resolve else weather_docs
-    decoded = docs.select("doc_id", "source_path", "body",
+    decoded = docs.select("doc_id", "source_path",
                           decode_weather_body("body").alias("j"))
-    ok = weather_body_ok("body", "j")
+    ok = F.col("j.has_current")
     return decoded.select(
         "doc_id", "source_path",
         station_digits("source_path").alias("station_id"),

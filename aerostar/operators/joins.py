@@ -1,20 +1,17 @@
-"""Join helpers with an explicit, checked broadcast decision."""
+"""Join sides whose size Spark knows before it plans the join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension-like side (rows) that is shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+from aerostar.session import stored
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``.
+def sized_side(df: DataFrame) -> DataFrame:
+    """``df`` as a small stored table, computed from the data as they are now.
 
-    The side is cached first so the count and the join share one
-    computation. Beyond the bound it is returned as is and joined by a
-    shuffle, where adaptive execution splits skewed keys.
+    Spark broadcasts such a side if its bytes are under the session's limit and
+    shuffles both sides otherwise. Nothing stays cached, so a later call sees
+    later data.
     """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return stored(df, "join_side")

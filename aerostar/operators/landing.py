@@ -47,25 +47,25 @@ def current_documents(reading_docs: DataFrame, weather_docs: DataFrame) -> DataF
 
 
 def decode_weather_body(body) -> Column:
-    """Decode weather JSON text with the declared schema; bad text gives NULLs."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, schemas.WEATHER_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-
-
-def weather_body_ok(body, decoded) -> Column:
-    """True when the body is a whole JSON object whose ``current`` is an object."""
-    b = F.trim(F.col(body) if isinstance(body, str) else body)
-    d = F.col(decoded) if isinstance(decoded, str) else decoded
-    return F.coalesce(
-        d.isNotNull() & d["_corrupt_record"].isNull() & d["current"].isNotNull()
-        & b.startswith("{") & b.endswith("}"),
-        F.lit(False))
-
-
-def weather_is_object(body, decoded) -> Column:
-    """True when the body parses as one JSON object (with or without ``current``)."""
-    b = F.trim(F.col(body) if isinstance(body, str) else body)
-    d = F.col(decoded) if isinstance(decoded, str) else decoded
-    return F.coalesce(d.isNotNull() & d["_corrupt_record"].isNull()
-                      & b.startswith("{") & b.endswith("}"), F.lit(False))
+    """Decode weather JSON text: struct<is_object, has_current, current>.
+
+    ``is_object`` tells whether the text is exactly one JSON object and
+    ``has_current`` whether that has an object member ``current``. Each measure
+    is read on its own, so one of a wrong type is NULL and leaves the others.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+
+    def kind(document: Column, path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(document, path, "variant")), F.lit(""))
+
+    def shaped(document: Column) -> Column:
+        is_object = kind(document, "$[0]").startswith("OBJECT") & (kind(document, "$[1]") == "")
+        return F.struct(
+            is_object.alias("is_object"),
+            (is_object & kind(document, "$[0].current").startswith("OBJECT")).alias("has_current"),
+            F.struct(*[F.try_variant_get(document, f"$[0].current.{f.name}", f.dataType.simpleString()).alias(f.name)
+                       for f in schemas.CURRENT.fields]).alias("current"))
+
+    # As the only element of an array, text with anything after the object isn't valid.
+    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.transform(F.array(document), shaped)[0]

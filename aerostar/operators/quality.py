@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar import schemas
-from aerostar.operators.joins import broadcast_if_bounded
+from aerostar.operators.joins import sized_side
 from aerostar.operators.models import Star
 
 CHECK_COLUMNS = ["table_name", "column_name", "check_name", "failures", "passed"]
@@ -47,7 +47,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no parent ``field`` value."""
-    keys = broadcast_if_bounded(parent.select(F.col(field).alias(column)).distinct())
+    keys = sized_side(parent.select(F.col(field).alias(column)).distinct())
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
@@ -73,7 +73,7 @@ def _fact_checks(star: Star) -> DataFrame:
     """
     fact = star.fact.select("station_id", "sensor_id", "parameter_measurement_time")
     for column, parent in (("station_id", star.dim_station), ("sensor_id", star.dim_sensor)):
-        keys = broadcast_if_bounded(parent.select(column).where(F.col(column).isNotNull())
+        keys = sized_side(parent.select(column).where(F.col(column).isNotNull())
                                     .distinct().withColumn(f"has_{column}", F.lit(True)))
         fact = fact.join(keys, column, "left")
     orphan = {c: F.col(c).isNotNull() & F.col(f"has_{c}").isNull()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.functions.times import epoch_seconds, seconds_between
-from aerostar.operators.joins import broadcast_if_bounded
+from aerostar.operators.joins import sized_side
 from aerostar.operators.models import Star
 
 WEATHER_FIELDS = ["temperature", "apparent_temperature", "humidity", "pressure", "dew_point",
@@ -41,11 +41,11 @@ def _as_of(fact: DataFrame, as_of: _dt.datetime | None) -> Column:
 
 
 def _sensors(star: Star) -> DataFrame:
-    return broadcast_if_bounded(star.sensors())
+    return sized_side(star.sensors())
 
 
 def _stations(star: Star) -> DataFrame:
-    return broadcast_if_bounded(star.stations())
+    return sized_side(star.stations())
 
 
 def active_pollutant_rows(star: Star) -> DataFrame:

@@ -610,4 +610,4 @@ def stream_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     readings, weather = _landing_sources(sf_dir)
     run = new_workspace(spark, "quarantine_stream")
     monitors.stream_quarantine(spark, readings, weather, f"{run}/sink", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink")
+    return monitors.read_quarantine(spark, f"{run}/sink")

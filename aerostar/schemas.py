@@ -53,7 +53,6 @@ WEATHER_MEASURES = [
     ("wind_gust", "wind_gust"),
 ]
 CURRENT = _struct(*[(src, D) for _, src in WEATHER_MEASURES], ("dt", L))
-WEATHER_BODY = _struct(("current", CURRENT), ("_corrupt_record", S))
 
 STATION_CATALOG = _struct(
     ("id", L), ("name", S), ("country_id", I), ("page", I),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -16,17 +18,34 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and stream checkpoints.
 
-    Uses the session's ``spark.checkpoint.dir`` (the folder every executor
-    can reach), falling back to the SQL warehouse folder when it is unset.
+    This is the session's ``spark.checkpoint.dir``, which every executor can
+    reach. Only a local session, whose executors run on this machine, may leave
+    it unset and gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = _local_root()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+@lru_cache(maxsize=1)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="aerostar-")
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root, unique to this run."""
     return f"{shared_root(spark)}/aerostar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs one read, and
+    Spark knows the table's size in bytes when it picks a join.
+    """
+    path = f"{new_workspace(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

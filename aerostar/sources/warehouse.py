@@ -97,3 +97,16 @@ class Warehouse:
             df.select(*cols).write.mode("overwrite").insertInto(physical)
         finally:
             self.spark.conf.set(key, previous)
+
+    def clear_partition(self, name: str, values: dict) -> None:
+        """Leave one partition of the current version without rows, if the table exists."""
+        versions = self._versions(name)
+        if not versions:
+            return
+        physical = self.qualified(f"{name}__v{versions[-1]}")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in self.spark.table(physical).schema if f.name not in values)
+        # An empty value is stored as NULL, as partition folders can't be named ''.
+        where = ", ".join(f"`{name}` = " + (f"'{value}'" if value not in ("", None) else "NULL")
+                          for name, value in values.items())
+        self.spark.sql(f"INSERT OVERWRITE TABLE {physical} PARTITION ({where}) SELECT {nothing} WHERE false")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.paths import path_hour, station_id_from_path
 from aerostar.operators.inventory import reading_failures, weather_failures
-from aerostar.operators.joins import broadcast_if_bounded
+from aerostar.operators.joins import sized_side
 from aerostar.operators.landing import current_files
+from aerostar.session import stored
 from aerostar.sources.warehouse import Warehouse
 from aerostar.streaming.sources import LandingSource, run_until_caught_up
 
@@ -50,7 +51,7 @@ def stream_hourly_counts(spark: SparkSession, readings: LandingSource, out: str,
                          checkpoint: str) -> None:
     """Maintain per-hour counters: each batch recounts the hours it touched."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = broadcast_if_bounded(batch.select(HOUR_KEY).distinct())
+        hours = sized_side(batch.select(HOUR_KEY).distinct())
         docs = readings.batch(spark)
         keyed = docs.withColumn(HOUR_KEY, _hour_key(path_hour("source_path", "openaq")))
         touched = keyed.join(hours, HOUR_KEY, "left_semi").select(*docs.columns)
@@ -124,23 +125,36 @@ def stream_freshness_alerts(spark: SparkSession, readings: LandingSource, wh: Wa
     run_until_caught_up(query)
 
 
+QUARANTINE = "feed string, doc_id bigint, source_path string, landed_at timestamp, reason string, landed_day date"
+
+
 def stream_quarantine(spark: SparkSession, readings: LandingSource, weather: LandingSource,
-                      sink: str, checkpoint: str, copy_delay: str = "1 hour") -> None:
-    """Quarantine bad landings as they arrive into an exactly-once file sink.
+                      sink: str, checkpoint: str) -> None:
+    """Quarantine bad landings as they arrive, in any order, each failed rule once.
 
-    Each landing is judged alone. Copies of a landing share its ``doc_id``
-    and landing time, so de-duplicating within a short event-time watermark
-    keeps one of them while the state stays bounded.
+    Each landing is judged alone. Copies of a landing share its ``doc_id`` and
+    landing time, so a batch is compared with the stored rows of its own landing
+    days only. A batch that is run again after a restart adds nothing.
     """
-    def failures(src: LandingSource, feed: str) -> DataFrame:
-        docs = (src.stream(spark).withWatermark("landed_at", copy_delay)
-                .dropDuplicatesWithinWatermark(["doc_id"]))
-        judged = reading_failures(docs) if feed == "openaq" else weather_failures(docs)
-        return judged.select(F.lit(feed).alias("feed"), "doc_id", "source_path",
-                             "landed_at", "reason")
+    def failures(source: LandingSource, feed: str) -> DataFrame:
+        judged = (reading_failures if feed == "openaq" else weather_failures)(source.stream(spark))
+        return judged.select(F.lit(feed).alias("feed"), "doc_id", "source_path", "landed_at", "reason",
+                             F.to_date("landed_at").alias("landed_day"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        key = ["landed_day", "feed", "doc_id", "reason"]
+        fresh = stored(batch.dropDuplicates(key), "failures")
+        fresh.limit(0).write.mode("ignore").partitionBy("landed_day").parquet(sink)
+        days = fresh.select("landed_day").distinct()
+        known = spark.read.schema(QUARANTINE).parquet(sink).join(F.broadcast(days), "landed_day", "left_semi")
+        (fresh.join(known, key, "left_anti").select(*fresh.columns)
+         .write.mode("append").partitionBy("landed_day").parquet(sink))
 
     both = failures(readings, "openaq").unionByName(failures(weather, "weather"))
-    query = (both.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append")
+    query = (both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
+
+
+def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE).parquet(sink).drop("landed_day")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from aerostar.functions.paths import PARTS, path_parts
 from aerostar.functions.times import ingestion_time
 from aerostar.operators import models, staging
-from aerostar.operators.joins import broadcast_if_bounded
+from aerostar.operators.joins import sized_side
 from aerostar.plans import refresh as jobs
+from aerostar.plans.restage import restage
+from aerostar.session import stored
 from aerostar.sources.lake import read_staged, write_staged
 from aerostar.sources.warehouse import Warehouse
 from aerostar.streaming.sources import LandingSource, run_until_caught_up
@@ -21,21 +23,23 @@ def touched_hours(reading: DataFrame, weather: DataFrame) -> DataFrame:
             .unionByName(weather.select(*path_parts("source_path", "weather"))))
 
 
-def _in_parts(docs: DataFrame, feed: str, hours: DataFrame) -> DataFrame:
-    keyed = docs.select("*", *path_parts("source_path", feed))
-    return keyed.join(hours, PARTS, "left_semi").select(*docs.columns)
+def replace_hours(rows: DataFrame, hours: DataFrame, lake: str) -> DataFrame:
+    """Make ``rows`` the lake's contents for ``hours``; return the hours left without rows.
 
-
-def restage(reading_docs: DataFrame, weather_docs: DataFrame, catalog: DataFrame,
-            hours: DataFrame) -> DataFrame:
-    """Staged rows of the given hour folders, from all current files.
-
-    Both feeds are cut to the hours before staging; the weather join is on
-    the same folders, so the cut is exact.
+    A partition overwrite replaces only hours that have rows. An hour whose
+    files were rewritten to nothing is overwritten with an empty file, if the
+    lake holds it.
     """
-    hours = broadcast_if_bounded(hours.distinct())
-    return staging.stage(_in_parts(reading_docs, "openaq", hours),
-                         _in_parts(weather_docs, "weather", hours), catalog)
+    spark = rows.sparkSession
+    rows = stored(rows, "restaged")
+    write_staged(rows, lake)
+    emptied = stored(hours.join(rows.select(*PARTS).distinct(), PARTS, "left_anti"), "emptied")
+    held = read_staged(spark, lake).select(*PARTS).distinct().join(emptied, PARTS, "left_semi")
+    nothing = rows.drop(*PARTS).limit(0).coalesce(1)
+    for hour in held.collect():
+        folders = [f"{part}={hour[part] or '__HIVE_DEFAULT_PARTITION__'}" for part in PARTS]
+        nothing.write.mode("overwrite").parquet("/".join([lake, *folders]))
+    return emptied
 
 
 def _start(spark: SparkSession, readings: LandingSource, weather: LandingSource,
@@ -51,9 +55,8 @@ def stream_stage(spark: SparkSession, readings: LandingSource, weather: LandingS
                  catalog: DataFrame, lake: str, checkpoint: str) -> None:
     """Stage newly landed files: each batch restages the hours it touched."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.distinct()
-        rows = restage(readings.batch(spark), weather.batch(spark), catalog, hours)
-        write_staged(rows, lake)
+        hours = sized_side(batch.distinct())
+        replace_hours(restage(readings.batch(spark), weather.batch(spark), catalog, hours), hours, lake)
 
     _start(spark, readings, weather, checkpoint, per_batch)
 
@@ -68,13 +71,17 @@ def stream_refresh(spark: SparkSession, readings: LandingSource, weather: Landin
     whenever such a file lands.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.distinct().cache()
-        rows = restage(readings.batch(spark), weather.batch(spark), catalog, hours)
-        write_staged(rows, lake)
-        stored = read_staged(spark, lake)
-        touched = stored.join(broadcast_if_bounded(hours), PARTS, "left_semi").select(*stored.columns)
-        loaded = staging.load_rows(touched)
+        hours = sized_side(batch.distinct())
+        emptied = replace_hours(restage(readings.batch(spark), weather.batch(spark), catalog, hours), hours, lake)
+        staged = read_staged(spark, lake)
+        loaded = staging.load_rows(staged.join(hours, PARTS, "left_semi").select(*staged.columns))
         jobs.load_hours(wh, loaded)
+        whole = [F.col(part).try_cast("int").alias(part) for part in PARTS]
+        for hour in emptied.collect():
+            wh.clear_partition(jobs.STAGING, hour.asDict())
+        for hour in emptied.select(*whole, ingestion_time(*whole).alias("at")).where("at is not null").collect():
+            wh.clear_partition(jobs.BASE, {part: hour[part] for part in PARTS})
+            wh.clear_partition(jobs.FACT, {"ingestion_time": hour["at"]})
         base_rows = models.build_base(loaded)
         wh.overwrite_partitions(jobs.BASE, base_rows, PARTS)
         fact_rows = models.build_fact(base_rows).where(F.col("ingestion_time").isNotNull())
@@ -85,6 +92,5 @@ def stream_refresh(spark: SparkSession, readings: LandingSource, weather: Landin
             undated = base.where(ingestion_time("year", "month", "day", "hour").isNull())
             wh.overwrite_partitions(jobs.FACT, models.build_fact(undated), ["ingestion_time"])
         jobs.rebuild_dimensions_and_check(wh)
-        hours.unpersist()
 
     _start(spark, readings, weather, checkpoint, per_batch)
