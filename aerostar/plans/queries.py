@@ -19,7 +19,7 @@ from aerostar.operators.enrich import WEATHER_VALUES
 from aerostar.operators.enrich import attach_sensors as _attach_sensors
 from aerostar.operators.enrich import attach_weather as _attach_weather
 from aerostar.plans.tables import open_tables
-from aerostar.session import new_workspace
+from aerostar.session import ensure_utc, new_workspace
 from aerostar.sources.lake import read_staged, write_staged
 from aerostar.sources.warehouse import Warehouse
 
@@ -458,6 +458,21 @@ def weather_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.weather_gaps(t.reading_docs, t.weather_docs)
 
 
+def station_uptime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of hours with both feeds per station and day, to rank unreliable stations."""
+    from aerostar.operators import reliability
+    ensure_utc(spark)
+    t = open_tables(spark, sf_dir)
+    return reliability.station_uptime(t.reading_docs, t.weather_docs)
+
+
+def sensor_value_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly median of each sensor against its station's other sensors, and its change."""
+    from aerostar.operators import reliability
+    ensure_utc(spark)
+    return reliability.sensor_value_drift(spark.read.parquet(f"{sf_dir}/sensor_history.parquet"))
+
+
 def quarantine_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the current files that cannot be staged, with the reason."""
     from aerostar.operators import inventory
