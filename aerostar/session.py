@@ -47,5 +47,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Spark knows the table's size in bytes when it picks a join.
     """
     path = f"{new_workspace(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
