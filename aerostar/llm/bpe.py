@@ -200,7 +200,8 @@ def encode(text: Column, tokenizer: str) -> Column:
         parts = [load(tokenizer).encode(block) for block in text_blocks(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return F.arrow_udf(token_ids, "array<int>")(text)
+    # Spark repeats a deterministic function for each column that uses its result.
+    return F.arrow_udf(token_ids, "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
