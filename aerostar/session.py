@@ -46,6 +46,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs one read, and
     Spark knows the table's size in bytes when it picks a join.
     """
-    path = f"{new_workspace(df.sparkSession, name)}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_workspace(spark, name)}/{name}"
+    # The written table replaces the shuffles that led to it, so their files can go at once.
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
