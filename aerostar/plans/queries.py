@@ -19,7 +19,7 @@ from aerostar.operators.enrich import WEATHER_VALUES
 from aerostar.operators.enrich import attach_sensors as _attach_sensors
 from aerostar.operators.enrich import attach_weather as _attach_weather
 from aerostar.plans.tables import open_tables
-from aerostar.session import ensure_utc, new_workspace
+from aerostar.session import ensure_utc, new_workspace, stored
 from aerostar.sources.lake import read_staged, write_staged
 from aerostar.sources.warehouse import Warehouse
 
@@ -221,6 +221,20 @@ def daily_pollutant_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.daily_pollutant_summary(_star(spark, sf_dir))
 
 
+def neighbour_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily pollutant means against the median of stations within 50 km."""
+    from aerostar.operators import nearest
+    star = _star(spark, sf_dir)
+    return nearest.neighbour_comparison(reports.daily_pollutant_summary(star), star.stations())
+
+
+def measurement_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every measurement once, with the weather observed nearest to it in time."""
+    from aerostar.operators import nearest
+    t = open_tables(spark, sf_dir)
+    return nearest.measurement_weather(t.reading_docs, t.weather_docs)
+
+
 def threshold_exceedances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Station-days whose daily pollutant mean exceeds its limit."""
     return reports.threshold_exceedances(_star(spark, sf_dir))
@@ -402,20 +416,64 @@ def refresh_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _refresh(spark, sf_dir, None)
 
 
+def refresh_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all current documents as raw JSON and backfill the star from those files alone."""
+    from aerostar.plans import refresh
+    from aerostar.sources.raw_zone import read_raw_zone, write_raw_zone
+    t = open_tables(spark, sf_dir)
+    wh, zone = _warehouse(spark, "refresh"), new_workspace(spark, "raw")
+    refresh.build_warehouse(wh, t.staging)
+    write_raw_zone(zone, landing.current_files(t.reading_docs), landing.current_files(t.weather_docs), t.station_catalog)
+    return refresh.refresh_accepted(spark, *read_raw_zone(spark, zone), new_workspace(spark, "lake"), wh)
+
+
+def _staged_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = open_tables(spark, sf_dir)
+    return stored(staging.stage(t.reading_docs, t.weather_docs, t.station_catalog), "staged")
+
+
 def hour_by_hour_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay hourly refreshes over every landed hour, ascending, from empty."""
-    from aerostar.functions.paths import path_hour
-    from aerostar.operators import incremental
-    from aerostar.operators.landing import current_files
+    from aerostar.plans.replay import replayed_base
     t = open_tables(spark, sf_dir)
-    staged = staging.stage(t.reading_docs, t.weather_docs, t.station_catalog)
-    batches = models.build_fact(models.build_base(staging.load_rows(staged)))
-    hours = (current_files(t.reading_docs)
-             .select(path_hour("source_path", "openaq").alias("ingestion_time"))
-             .where(F.col("ingestion_time").isNotNull()).distinct())
-    from pyspark.sql import Window
-    seq = hours.withColumn("position", F.row_number().over(Window.orderBy("ingestion_time")))
-    return incremental.replay_hours(batches, seq)
+    return models.build_fact(replayed_base(t.reading_docs, _staged_once(spark, sf_dir)))
+
+
+def hour_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per ingestion hour: what landed, was staged and reached the fact of the hourly runs."""
+    from aerostar.operators import lineage
+    from aerostar.plans.replay import replayed_base
+    t, staged = open_tables(spark, sf_dir), _staged_once(spark, sf_dir)
+    fact = models.build_fact(replayed_base(t.reading_docs, staged))
+    return lineage.hour_lineage(t.reading_docs, staged, fact, t.station_catalog)
+
+
+def backfill_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours that hourly runs staged without some or all of their stations, for a rerun."""
+    from aerostar.operators import lineage
+    return lineage.backfill_gaps(open_tables(spark, sf_dir).reading_docs)
+
+
+def repair_lost_hours(spark: SparkSession, sf_dir: str, hours: list[_dt.datetime] | None = None) -> DataFrame:
+    """Rebuild the hours of which hourly runs lost rows (or the given ones) in the star."""
+    from aerostar.functions.paths import PARTS
+    from aerostar.operators import lineage
+    from aerostar.plans import refresh
+    from aerostar.plans.replay import replayed_base
+    from aerostar.streaming.stage import rebuild_hours
+    t, staged = open_tables(spark, sf_dir), _staged_once(spark, sf_dir)
+    wh = _warehouse(spark, "repair")
+    wh.append(refresh.STAGING, staging.load_rows(staged), PARTS)
+    base = wh.replace(refresh.BASE, replayed_base(t.reading_docs, staged), PARTS)
+    fact = wh.replace(refresh.FACT, models.build_fact(base), ["ingestion_time"])
+    if hours is None:
+        chosen = lineage.hour_lineage(t.reading_docs, staged, fact, t.station_catalog).where("lost_rows > 0")
+    else:
+        chosen = spark.createDataFrame([(hour,) for hour in hours], "hour timestamp_ntz")
+    folders = chosen.select(*[F.date_format("hour", form).alias(part) for part, form in zip(PARTS, ("yyyy", "MM", "dd", "HH"))])
+    rebuild_hours(t.reading_docs, t.weather_docs, t.station_catalog, stored(folders.distinct(), "hours"),
+                  new_workspace(spark, "lake"), wh)
+    return wh.table(refresh.FACT)
 
 
 def restage_touched_hours(spark: SparkSession, sf_dir: str,

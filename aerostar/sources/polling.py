@@ -25,33 +25,35 @@ LANDING_LAYOUT = ["feed", "year", "month", "day", "hour", "station_id"]
 
 
 class Transport(Protocol):
-    """Client of both services; must be picklable so tasks can use it."""
+    """Client of both services; must be picklable so tasks can use it.
 
-    def latest_readings(self, station_id: int) -> str:
+    ``station`` is the station's row as a dictionary: id, latitude, longitude
+    and any other column. A service that has no answer gives None.
+    """
+
+    def latest_readings(self, station: dict) -> str | None:
         """JSON text of the station's latest reading of every sensor."""
 
-    def current_weather(self, station_id: int, latitude: float, longitude: float) -> str:
-        """JSON text of current conditions at the position (no forecasts)."""
+    def current_weather(self, station: dict) -> str | None:
+        """JSON text of current conditions at the station's position (no forecasts)."""
 
 
 def poll(stations: DataFrame, transport: Transport, run_hour: _dt.datetime,
          concurrency: int | None = None) -> DataFrame:
-    """Both payloads of every station (id, latitude, longitude) for ``run_hour``."""
-    y, m, d, h = hour_folders(run_hour)
+    """The payloads of every station for ``run_hour``, one row per answer."""
+    folders = hour_folders(run_hour)
 
     def fetch(batches):
         for pdf in batches:
             rows = []
-            for sid, lat, lon in zip(pdf["id"], pdf["latitude"], pdf["longitude"]):
-                rows.append(("openaq", str(sid), y, m, d, h, transport.latest_readings(int(sid))))
-                rows.append(("weather", str(sid), y, m, d, h,
-                             transport.current_weather(int(sid), float(lat), float(lon))))
+            for station in pdf.to_dict("records"):
+                answers = {"openaq": transport.latest_readings(station), "weather": transport.current_weather(station)}
+                rows += [(feed, str(station["id"]), *folders, body) for feed, body in answers.items() if body is not None]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAYLOADS.split(", ")])
 
-    src = stations.select("id", "latitude", "longitude")
     if concurrency:
-        src = src.repartition(int(concurrency))
-    return src.mapInPandas(fetch, PAYLOADS)
+        stations = stations.repartition(int(concurrency))
+    return stations.mapInPandas(fetch, PAYLOADS)
 
 
 def land_payloads(payloads: DataFrame, root: str) -> None:

@@ -91,12 +91,14 @@ class Warehouse:
         physical = self.qualified(f"{name}__v{versions[-1]}")
         cols = self.spark.table(physical).columns
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        # The rows' own session decides: a streaming batch has another one than the warehouse.
+        conf = df.sparkSession.conf
+        previous = conf.get(key)
+        conf.set(key, "dynamic")
         try:
             df.select(*cols).write.mode("overwrite").insertInto(physical)
         finally:
-            self.spark.conf.set(key, previous)
+            conf.set(key, previous)
 
     def clear_partition(self, name: str, values: dict) -> None:
         """Leave one partition of the current version without rows, if the table exists."""

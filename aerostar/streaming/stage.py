@@ -61,36 +61,42 @@ def stream_stage(spark: SparkSession, readings: LandingSource, weather: LandingS
     _start(spark, readings, weather, checkpoint, per_batch)
 
 
-def stream_refresh(spark: SparkSession, readings: LandingSource, weather: LandingSource,
-                   catalog: DataFrame, lake: str, wh: Warehouse, checkpoint: str) -> None:
-    """Keep the star current: replace touched hours in staging, base and fact.
+def rebuild_hours(reading_docs: DataFrame, weather_docs: DataFrame, catalog: DataFrame,
+                  hours: DataFrame, lake: str, wh: Warehouse) -> None:
+    """Replace the given hour folders in the lake, staging, base and fact by what their current files give.
 
-    After every batch both dimensions are rebuilt and the nine tests run.
-    The fact is partitioned by ingestion hour; rows whose folders name no
+    No mark plays a part. Then both dimensions are rebuilt and the nine tests
+    run. The fact is partitioned by ingestion hour; rows whose folders name no
     real hour share its NULL partition, which is rebuilt from the stored base
-    whenever such a file lands.
+    whenever such a folder is among ``hours``.
     """
+    spark = wh.spark
+    emptied = replace_hours(restage(reading_docs, weather_docs, catalog, hours), hours, lake)
+    staged = read_staged(spark, lake)
+    loaded = staging.load_rows(staged.join(hours, PARTS, "left_semi").select(*staged.columns))
+    jobs.load_hours(wh, loaded)
+    whole = [F.col(part).try_cast("int").alias(part) for part in PARTS]
+    for hour in emptied.collect():
+        wh.clear_partition(jobs.STAGING, hour.asDict())
+    for hour in emptied.select(*whole, ingestion_time(*whole).alias("at")).where("at is not null").collect():
+        wh.clear_partition(jobs.BASE, {part: hour[part] for part in PARTS})
+        wh.clear_partition(jobs.FACT, {"ingestion_time": hour["at"]})
+    base_rows = models.build_base(loaded)
+    wh.overwrite_partitions(jobs.BASE, base_rows, PARTS)
+    fact_rows = models.build_fact(base_rows).where(F.col("ingestion_time").isNotNull())
+    wh.overwrite_partitions(jobs.FACT, fact_rows, ["ingestion_time"])
+    invalid = hours.where(ingestion_time(*[F.col(p).try_cast("int") for p in PARTS]).isNull())
+    if not invalid.isEmpty():
+        base = wh.table(jobs.BASE)
+        undated = base.where(ingestion_time("year", "month", "day", "hour").isNull())
+        wh.overwrite_partitions(jobs.FACT, models.build_fact(undated), ["ingestion_time"])
+    jobs.rebuild_dimensions_and_check(wh)
+
+
+def stream_refresh(spark: SparkSession, readings: LandingSource, weather: LandingSource,
+                   catalog: DataFrame, lake: str, wh: Warehouse, checkpoint: str) -> None:
+    """Keep the star current: each batch rebuilds the hours it touched."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = sized_side(batch.distinct())
-        emptied = replace_hours(restage(readings.batch(spark), weather.batch(spark), catalog, hours), hours, lake)
-        staged = read_staged(spark, lake)
-        loaded = staging.load_rows(staged.join(hours, PARTS, "left_semi").select(*staged.columns))
-        jobs.load_hours(wh, loaded)
-        whole = [F.col(part).try_cast("int").alias(part) for part in PARTS]
-        for hour in emptied.collect():
-            wh.clear_partition(jobs.STAGING, hour.asDict())
-        for hour in emptied.select(*whole, ingestion_time(*whole).alias("at")).where("at is not null").collect():
-            wh.clear_partition(jobs.BASE, {part: hour[part] for part in PARTS})
-            wh.clear_partition(jobs.FACT, {"ingestion_time": hour["at"]})
-        base_rows = models.build_base(loaded)
-        wh.overwrite_partitions(jobs.BASE, base_rows, PARTS)
-        fact_rows = models.build_fact(base_rows).where(F.col("ingestion_time").isNotNull())
-        wh.overwrite_partitions(jobs.FACT, fact_rows, ["ingestion_time"])
-        invalid = hours.where(ingestion_time(*[F.col(p).try_cast("int") for p in PARTS]).isNull())
-        if not invalid.isEmpty():
-            base = wh.table(jobs.BASE)
-            undated = base.where(ingestion_time("year", "month", "day", "hour").isNull())
-            wh.overwrite_partitions(jobs.FACT, models.build_fact(undated), ["ingestion_time"])
-        jobs.rebuild_dimensions_and_check(wh)
+        rebuild_hours(readings.batch(spark), weather.batch(spark), catalog, sized_side(batch.distinct()), lake, wh)
 
     _start(spark, readings, weather, checkpoint, per_batch)
