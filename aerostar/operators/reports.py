@@ -111,27 +111,27 @@ def pollutants_last_24h(star: Star, as_of: _dt.datetime | None = None) -> DataFr
 
 
 def pearson(x: str, y: str) -> Column:
-    """Sample Pearson coefficient; NULL with under two pairs or zero variance."""
-    vx, vy = F.var_samp(x), F.var_samp(y)
+    """Sample Pearson coefficient of rows with both values; NULL with under two such rows or zero variance."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    vx, vy = F.var_samp(F.when(both, F.col(x))), F.var_samp(F.when(both, F.col(y)))
     r = F.try_divide(F.covar_samp(x, y), F.sqrt(vx * vy))
-    ok = (F.count(F.lit(1)) >= 2) & (vx > 0) & (vy > 0)
+    ok = (F.count_if(both) >= 2) & (vx > 0) & (vy > 0)
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def weather_correlation(star: Star) -> DataFrame:
-    """Pearson correlation of each pollutant with each weather measure."""
-    rows = star.fact.where(F.col("sensor_status") == "active").join(
+    """Pearson correlation of each pollutant with each weather measure.
+
+    All measures are aggregated side by side in one pass over the fact; only the
+    few result rows are turned into one row per measure.
+    """
+    rows = star.fact.where((F.col("sensor_status") == "active") & F.col("parameter_value").isNotNull()).join(
         _sensors(star).where(F.col("parameter_category") == "pollutant")
         .select("sensor_id", "parameter_name", "units"), "sensor_id", "inner")
-    long = rows.select(
-        "parameter_name", "units", F.col("parameter_value").alias("x"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("y"))
-                            for m in WEATHER_FIELDS])).alias("m"))
-    pairs = (long.select("parameter_name", "units", "x", "m.measure", "m.y")
-             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    return (pairs.groupBy("parameter_name", "units", "measure")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("pairs"),
-                 pearson("x", "y").alias("correlation")))
+    per_measure = [F.struct(F.lit(m).alias("measure"), F.count(m).alias("pairs"),
+                            pearson("parameter_value", m).alias("correlation")) for m in WEATHER_FIELDS]
+    return (rows.groupBy("parameter_name", "units").agg(F.array(*per_measure).alias("measures"))
+            .select("parameter_name", "units", F.inline("measures")).where("pairs > 0"))
 
 
 def ingestion_delay(star: Star) -> DataFrame:
