@@ -8,8 +8,8 @@ the shared token have ruled out most of the rest.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -120,28 +120,30 @@ def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
     return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,size:int,place:int>>")(text)
 
 
-def token_sets(text: Column, wanted: Column, levels: np.ndarray) -> Column:
-    """array<struct<line, tokens>>: whole token sets of the ``wanted`` line numbers of each text."""
-    kind = pa.list_(pa.struct([("line", pa.int32()), ("tokens", pa.list_(pa.int64()))]))
+def wanted_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, line and text of the lines that ``wanted`` lists by doc_id and line."""
+    at = F.struct("doc_id", "line").alias("at")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).select(at, "text")
+    wanted = stored(wanted.select(at).distinct(), "wanted")
+    return maybe_in(lines, "at", wanted).join(wanted, "at").dropDuplicates(["at"]).select("at.*", "text")
 
-    def listed(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        rows, numbers = [], iter(numbers.to_pylist())
-        for block in text_blocks(texts):
-            sets = LineSets(block, levels)
-            edges = np.searchsorted(sets.owner, np.arange(len(block) + 1))
-            for first, end in zip(edges, edges[1:]):
-                chosen = first + np.flatnonzero(np.isin(sets.line[first:end], next(numbers)))
-                rows.append([{"line": sets.line[i], "tokens": sets.tokens[sets.starts[i]:sets.starts[i + 1]]}
-                             for i in chosen])
-        return pa.array(rows, kind)
 
-    return F.arrow_udf(listed, "array<struct<line:int,tokens:array<bigint>>>")(text, wanted)
+def pairs_to_compare(pieces: np.ndarray, sizes: np.ndarray, rests: np.ndarray, within: bool,
+                     similarity: float) -> Iterator[tuple[int, int]]:
+    """(later, earlier) places of lines whose sizes, and what follows the shared token, allow a match.
 
+    Lines are paired within one piece, or else across the two.
+    """
+    possible = np.minimum.outer(sizes, sizes) >= similarity * np.maximum.outer(sizes, sizes) - SLACK
+    possible &= np.minimum.outer(rests, rests) >= least_overlap(np.add.outer(sizes, sizes), similarity)
+    if not within:
+        possible &= np.not_equal.outer(pieces, pieces)
+    return zip(*[places.tolist() for places in np.nonzero(np.tril(possible, -1))])
 
-def pairs_to_compare(rows: list[tuple], within: bool) -> Iterator[tuple[tuple, tuple]]:
-    """Each row with every earlier one of the other piece, or of the same piece if ``within``."""
-    for number, row in enumerate(rows):
-        yield from ((row, other) for other in rows[:number] if within or row[0] != other[0])
+
+def least_overlap(sizes, similarity: float):
+    """Common tokens that two similar sets need, from the sum of their sizes."""
+    return similarity / (1 + similarity) * sizes - SLACK
 
 
 def matches_on(token: int, rows: list[tuple], within: bool, similarity: float) -> Iterator[tuple]:
@@ -150,21 +152,20 @@ def matches_on(token: int, rows: list[tuple], within: bool, similarity: float) -
     ``rows`` are (piece, doc_id, line, tokens) in order of doc_id and line. A
     pair that meets on several tokens is left to the rarest, the least of them.
     """
-    known = []
-    for piece, doc, line, tokens in rows:
-        at = bisect_left(tokens, token)
-        known.append((piece, doc, line, len(tokens), len(tokens) - at, frozenset(tokens[:at]), frozenset(tokens)))
-    for (_, doc, line, size, rest, rarer, tokens), (_, *first, first_size, first_rest, others_rarer, others) in (
-            pairs_to_compare(known, within)):
-        if not rarer.isdisjoint(others_rarer):
-            continue
-        if min(size, first_size) < similarity * max(size, first_size) - SLACK:
-            continue
-        least = similarity / (1 + similarity) * (size + first_size) - SLACK
-        if min(rest, first_rest) < least:
-            continue
-        if len(tokens & others) >= least:
-            yield doc, line, *first
+    pieces, docs, lines, tokens = zip(*rows)
+    sizes = np.array([len(one) for one in tokens])
+    before = np.array([one.searchsorted(token) for one in tokens])
+
+    @cache
+    def token_sets(place: int) -> tuple[frozenset, frozenset]:
+        """All tokens of a line, and those rarer than ``token``."""
+        listed = tokens[place].tolist()
+        return frozenset(listed), frozenset(listed[:before[place]])
+
+    for later, earlier in pairs_to_compare(np.array(pieces), sizes, sizes - before, within, similarity):
+        (one, rarer), (other, others_rarer) = token_sets(later), token_sets(earlier)
+        if rarer.isdisjoint(others_rarer) and len(one & other) >= least_overlap(len(one) + len(other), similarity):
+            yield docs[later], lines[later], docs[earlier], lines[earlier]
 
 
 def with_partners(members: DataFrame, similarity: float) -> DataFrame:
@@ -175,7 +176,7 @@ def with_partners(members: DataFrame, similarity: float) -> DataFrame:
     the token needs the least.
     """
     shortest = stored(members.groupBy("token").agg(F.min("size").alias("shortest")), "shortest")
-    least = similarity / (1 + similarity) * (F.col("size") + F.col("shortest")) - SLACK
+    least = least_overlap(F.col("size") + F.col("shortest"), similarity)
     return members.join(shortest, "token").where(F.col("size") - F.col("place") >= least).drop("shortest")
 
 
@@ -202,18 +203,27 @@ def work_on_tokens(members: DataFrame) -> DataFrame:
                     "piece", "doc_id", "line"))
 
 
-def compare(work: DataFrame, similarity: float) -> DataFrame:
-    """Similar pairs (doc_id, line, first_id, first_line) from pieces of work with the lines' ``tokens``."""
+def compare(work: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """Similar pairs (doc_id, line, first_id, first_line) from pieces of work with each line's ``text``.
+
+    Lines travel as text, which takes less room than their tokens.
+    """
+    def with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            rows = zip(*[column.to_pylist() for column in batch.columns[:-1]])
+            for block in text_blocks(batch.column("text")):
+                sets = LineSets(block, levels)
+                yield from ((*next(rows), sets.tokens[start:end]) for start, end in zip(sets.starts, sets.starts[1:]))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        for (token, low, high), group in groupby(rows, key=lambda row: row[:3]):
+        for (token, low, high), group in groupby(with_tokens(batches), key=lambda row: row[:3]):
             found = list(matches_on(token, [row[3:] for row in group], low == high, similarity))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*found), PAIR_TYPES)],
                     ["doc_id", "line", "first_id", "first_line"])
 
-    return (work.select("token", "low", "high", "piece", "doc_id", "line", "tokens")
+    return (work.select("token", "low", "high", "piece", "doc_id", "line", "text")
             .repartition("token", "low", "high")
             .sortWithinPartitions("token", "low", "high", "doc_id", "line")
             .mapInArrow(compared, "doc_id bigint, line int, first_id bigint, first_line int"))
@@ -249,11 +259,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                      .groupBy("token", "digest").agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("place").alias("place"))
                      .select("token", "digest", "size", "place", "at.*"), "members")
     work = stored(work_on_tokens(with_partners(members, similarity)), "work")
-    wanted = work.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    sets = stored(maybe_in(docs, "doc_id", work).join(wanted, "doc_id")
-                  .select("doc_id", F.inline(token_sets(text, F.col("wanted"), levels)))
-                  .dropDuplicates(["doc_id", "line"]), "token_sets")
-    similar = compare(work.join(sets, ["doc_id", "line"]), similarity).select(
+    lines = stored(wanted_lines(docs, work), "lines")
+    similar = compare(work.join(lines, ["doc_id", "line"]), levels, similarity).select(
         "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"))
     return (copies.union(similar).groupBy("doc_id", "line")
             .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match")))
