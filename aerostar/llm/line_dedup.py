@@ -1,9 +1,10 @@
 """Line de-duplication by an exact set-similarity join.
 
-A line's tokens are its runs of five words, ordered by rarity. Two lines that
-are similar enough must share one of their first few tokens, so only lines
-that meet on such a token are compared, after their lengths and the places of
-the shared token have ruled out most of the rest.
+A line's tokens are its runs of five words, ordered by rarity; a shorter line
+is one token as a whole. Two lines that are similar enough must share one of
+their first few tokens, so only lines that meet on such a token are compared,
+after their lengths and the places of the shared token have ruled out most of
+the rest.
 """
 
 from __future__ import annotations
@@ -59,20 +60,25 @@ def word_levels(docs: DataFrame) -> np.ndarray:
 
 
 class LineSets:
-    """The token sets of all lines of a block that have at least WORDS words.
+    """The token sets of all lines of a block that have a word.
 
-    A token is a 63-bit number: seven bits for how frequent its words are, the
+    The tokens of a line are its runs of WORDS words, or all its words if it has
+    fewer. A token is a 63-bit number: seven bits for how frequent its words are, the
     rest from its hash. Sorted tokens are therefore ordered by rarity. ``tokens``
     holds the distinct tokens of line i from ``starts[i]`` to ``starts[i + 1]``.
     """
 
     def __init__(self, texts: pa.Array, levels: np.ndarray):
         hashes, owner, line, first_line = words_of(texts)
-        at = np.arange(max(len(hashes) - WORDS + 1, 0))
-        at = at[line[at] == line[at + WORDS - 1]]
+        bounds = np.flatnonzero(np.diff(line, prepend=-1, append=-1))
+        ends = np.minimum(np.arange(len(line)) + WORDS, np.repeat(bounds[1:], np.diff(bounds)))
+        whole = ends - np.arange(len(line)) == WORDS
+        whole[bounds[:-1]] = True
+        at = np.flatnonzero(whole)
+        ends = ends[at]
         level = np.concatenate([[0], np.cumsum(levels[(hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)], dtype=np.int64)])
-        tokens = ((run_hashes(hashes, at, at + WORDS) >> np.uint64(8)).astype(np.int64)
-                  | (level[at + WORDS] - level[at]) << 56)
+        tokens = ((run_hashes(hashes, at, ends) >> np.uint64(8)).astype(np.int64)
+                  | (level[ends] - level[at]) << 56)
         order = np.argsort(tokens)
         # The smallest type that holds the line numbers: 16 bits are sorted in linear time.
         small = line[at].astype(np.min_scalar_type(int(line.max(initial=0))))
@@ -238,9 +244,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first of them; that first line alone is compared with other sets and counts
     all earlier ones that match. So copies aren't expanded and no link between
     different lines is lost. Letter case of A-Z and white space don't matter.
-    Lines under five words have no tokens and match nothing, nor do null and
-    empty texts; repeated rows of a doc_id count as one document; other columns
-    are ignored.
+    A line under five words, as is any without spaces, matches only equal ones.
+    Blank lines and null texts match nothing; repeated rows of a doc_id count as
+    one document; other columns are ignored.
     """
     docs, text = docs.select("doc_id", "text"), F.col("text")
     levels, place = word_levels(docs), F.struct("doc_id", "line")
@@ -252,6 +258,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     copies = (maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
               .select("doc_id", "line", F.col("first").alias("match")).distinct())
 
+    # Sets that can match a different one: at best that one has a single token more.
+    first = first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
     # Tokens that at least two different sets have among their first ones, and those sets.
     shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                     .where("low < high").select("token"), "shared_tokens")

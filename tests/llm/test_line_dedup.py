@@ -16,9 +16,9 @@ def brute(texts, similarity):
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             words = line.encode().lower().split()
-            runs = frozenset(tuple(words[i:i + 5]) for i in range(len(words) - 4))
-            if not runs:
+            if not words:
                 continue
+            runs = frozenset(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
             equal = [place for place, other in known if other == runs]
             if equal:
                 found[doc, number] = (1, equal[0])
@@ -60,5 +60,13 @@ def test_lines_are_removed_and_other_columns_stay(spark):
     docs = documents(spark, [f"{first}\nshort\n{second}", f"short\n{first}\nend", first, None, ""], n_chars=-1, lang="x")
     left = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs.union(docs))).orderBy("doc_id").collect()
     assert [tuple(row) for row in left] == [
-        (0, f"{first}\nshort\n{second}", -1, "x"), (1, "short\nend", 9, "x"), (3, None, -1, "x"), (4, "", -1, "x")]
+        (0, f"{first}\nshort\n{second}", -1, "x"), (1, "end", 3, "x"), (3, None, -1, "x"), (4, "", -1, "x")]
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_equal_short_lines_match(spark):
+    footer, unspaced = "All rights reserved", "版权所有" * 20
+    texts = [f"{footer}\n{unspaced}\nrights reserved", f"all  rights RESERVED\n\n \nAll rights\n{unspaced}", f"{footer} now"]
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    assert {(row.doc_id, row.line, row.n_matches, tuple(row.first_match)) for row in rows} == {
+        (1, 0, 1, (0, 0)), (1, 4, 1, (0, 1))}
