@@ -28,15 +28,17 @@ CHUNKS = pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("en
                              ("words", pa.int32())]))
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The 16-bit gear hash after each byte: h = 2 * h + GEAR[byte].
+def gear_hashes(data: np.ndarray, starts: np.ndarray = np.zeros(1, np.int64)) -> np.ndarray:
+    """The 16-bit gear hash after each byte: h = 2 * h + GEAR[byte], from 0 at each of ``starts``.
 
     A byte is shifted out after 16 steps. Sums over 2, 4, 8 and 16 bytes are
     each built from two halves, for all places at once.
     """
     hashes = GEAR[data]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     for width in (1, 2, 4, 8):
-        hashes[width:] = hashes[width:] + (hashes[:-width] << np.uint16(width))
+        earlier = (hashes[:-width] << np.uint16(width)) * (place[width:] >= width)
+        hashes[width:] = hashes[width:] + earlier
     return hashes
 
 
@@ -55,7 +57,7 @@ def cut_block(texts: pa.Array) -> pa.Array:
     data, edges = joined_bytes(texts)
     starts, ends = word_spans(data)
     owner = np.searchsorted(edges, starts, side="right") - 1
-    closes = closing_words(gear_hashes(data)[ends - 1], owner)
+    closes = closing_words(gear_hashes(data, edges[:-1])[ends - 1], owner)
     last = np.flatnonzero(closes)
     first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
     # Words alone decide a digest, not the white space between them.

@@ -100,3 +100,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     before, after = ([c["digest"] for c in row] for row in
                      passages.cut_block(pa.array([" ".join(words), " ".join(edited)])).to_pylist())
     assert len(before) > 40 and len(set(before) - set(after)) <= 3
+
+
+def test_a_text_is_cut_alike_whatever_stands_before_it():
+    import pyarrow as pa
+
+    copies = [" ".join("".join(word) for word in zip(*[iter(prose(600 + i, 40).replace(" ", ""))] * 2)) for i in range(50)]
+    alone = [passages.cut_block(pa.array([text])).to_pylist()[0] for text in copies]
+    assert passages.cut_block(pa.array(copies)).to_pylist() == alone
