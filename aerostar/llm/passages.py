@@ -25,7 +25,7 @@ LEAST_WORDS = 20
 
 GEAR = np.random.default_rng(64).integers(0, 2**16, 256, dtype=np.uint16)
 CHUNKS = pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                             ("words", pa.int32())]))
+                             ("words", pa.int32()), ("again", pa.bool_())]))
 
 
 def gear_hashes(data: np.ndarray, starts: np.ndarray = np.zeros(1, np.int64)) -> np.ndarray:
@@ -52,6 +52,15 @@ def closing_words(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return closes | (np.diff(owner, append=-1) != 0)
 
 
+def held_before(digests: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether an earlier chunk of the same text has the same digest."""
+    order = np.lexsort((digests, owner))
+    same = (np.diff(digests[order]) == 0) & (np.diff(owner[order]) == 0)
+    again = np.zeros(len(digests), bool)
+    again[order[1:][same]] = True
+    return again
+
+
 def cut_block(texts: pa.Array) -> pa.Array:
     """Chunks of each text of a block, with places in code points."""
     data, edges = joined_bytes(texts)
@@ -65,37 +74,41 @@ def cut_block(texts: pa.Array) -> pa.Array:
     letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     origin = letters[edges[owner[first]]]
     fields = [pa.array(digests.view(np.int64)), pa.array((letters[starts[first]] - origin).astype(np.int32)),
-              pa.array((letters[ends[last]] - origin).astype(np.int32)), pa.array((last - first + 1).astype(np.int32))]
+              pa.array((letters[ends[last]] - origin).astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+              pa.array(held_before(digests, owner[first]))]
     offsets = np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(CHUNKS.value_type)))
 
 
 def chunks(text: Column) -> Column:
-    """Chunks of each text: array<struct<digest, start, end, words>>, in order."""
+    """Chunks of each text: array<struct<digest, start, end, words, again>>, in order."""
     def cut(texts: pa.Array) -> pa.Array:
         parts = [cut_block(block) for block in text_blocks(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], CHUNKS)
 
-    return F.arrow_udf(cut, "array<struct<digest:bigint,start:int,end:int,words:int>>")(text)
+    return F.arrow_udf(cut, "array<struct<digest:bigint,start:int,end:int,words:int,again:boolean>>")(text)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages that an earlier document has too: doc_id, start, end, n_words, earlier_doc_id.
+    """Passages that stand earlier in the same or another document: doc_id, start, end, n_words, earlier_doc_id.
 
-    A chunk is repeated if a document with a smaller doc_id holds it; adjacent
-    repeated chunks form a passage, reported from ``least_words`` words on.
+    A chunk is repeated if a document with a smaller doc_id holds it, or its own
+    document does further up; adjacent repeated chunks form a passage, reported
+    from ``least_words`` words on.
     ``start`` and ``end`` are code points of the whole text, end exclusive;
     ``earlier_doc_id`` is the smallest document that holds the passage's longest
-    chunk. The first document of a passage keeps it, so removing all reported
-    passages leaves each text once. Repeats inside one document, null and empty
+    chunk, which may be ``doc_id`` itself. The first occurrence of a chunk is never
+    reported, so it stays when all reported passages are removed. Null and empty
     texts give no rows; repeated rows of a doc_id count as one document; other
     columns are ignored.
     """
     cut = stored(docs.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("place", "chunk"))
                  .select("doc_id", "place", "chunk.*"), "chunks")
-    shared = stored(cut.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                    .where("first_id < last_id").select("digest", "first_id"), "shared")
-    again = maybe_in(cut, "digest", shared).join(shared, "digest").where("first_id < doc_id").distinct()
+    shared = stored(cut.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+                                                F.max("again").alias("again"))
+                    .where("first_id < last_id or again").select("digest", "first_id"), "shared")
+    again = (maybe_in(cut, "digest", shared).join(shared, "digest")
+             .where("first_id < doc_id or first_id = doc_id and again").distinct())
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     return (again.withColumn("run", run).groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),

@@ -108,3 +108,12 @@ def test_a_text_is_cut_alike_whatever_stands_before_it():
     copies = [" ".join("".join(word) for word in zip(*[iter(prose(600 + i, 40).replace(" ", ""))] * 2)) for i in range(50)]
     alone = [passages.cut_block(pa.array([text])).to_pylist()[0] for text in copies]
     assert passages.cut_block(pa.array(copies)).to_pylist() == alone
+
+
+def test_a_passage_repeated_inside_one_document_is_found(spark):
+    passage = prose(700, 50)
+    text = f"{prose(701, 30)} {passage} {prose(702, 30)} {passage} {prose(703, 30)}"
+    docs = documents(spark, [prose(704, 60), text, prose(705, 60)])
+    row, = passages.repeated_passages(docs.union(docs)).collect()
+    assert (row.doc_id, row.earlier_doc_id) == (1, 1) and row.n_words >= 30
+    assert row.start >= text.rindex(passage) and text[row.start:row.end] in passage
