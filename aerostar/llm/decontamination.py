@@ -17,6 +17,12 @@ from aerostar.session import stored
 # Picked words of each window. Whatever three words of a 16-word passage are
 # changed, one of these masks still fits somewhere between them.
 MASKS = ("1111011", "11011101", "10101111")
+# Items of fewer words than this have masks of their own.
+LONG_ITEM = 15
+# Whichever of six adjacent words is changed, one of these masks fits around it.
+# An item of 6 to 10 words may have one changed word. One of 11 to 14 may have
+# two, and always has six adjacent words with at most one of them.
+SHORT_MASKS = ("11111", "101111", "110111", "111011", "111101")
 # Words compared around a hit, and how many of them must agree.
 REGION, AGREEING = 16, 13
 
@@ -27,13 +33,20 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """Rows (key, at, seed): every window of every mask in the texts' ``words``."""
+def masks_for(words: int) -> tuple[str, ...]:
+    """Masks for an item of so many words; under six words, none may be changed."""
+    if words < 6:
+        return ("1" * words,)
+    return SHORT_MASKS if words < LONG_ITEM else MASKS
+
+
+def seeds(texts: DataFrame, key: str, masks: dict[str, Column]) -> DataFrame:
+    """Rows (key, at, seed): every window of each mask in the ``words`` of the texts that it is for."""
     at = F.col("at")
-    masked = [F.when(at + len(mask) <= F.size("words"),
-                     F.xxhash64(F.lit(number), *[F.get("words", at + i) for i, c in enumerate(mask) if c == "1"]))
-              for number, mask in enumerate(MASKS)]
-    shortest = min(map(len, MASKS))
+    masked = [F.when(wanted & (at + len(mask) <= F.size("words")),
+                     F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", at + i) for i, c in enumerate(mask) if c == "1"]))
+              for mask, wanted in masks.items()]
+    shortest = min(map(len, masks))
     places = F.when(F.size("words") >= shortest, F.sequence(F.lit(0), F.size("words") - shortest))
     return (texts.select(key, "words", F.explode(places).alias("at"))
             .select(key, "at", F.explode(F.array(*masked)).alias("seed"))
@@ -60,14 +73,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (or all of a shorter item) stands in the document with at least AGREEING of
     16 words unchanged. ``first_word`` is the place in the document where the
     item's first word lies or would lie. Case and punctuation don't matter.
-    Items shorter than the shortest mask, null and empty texts match nothing.
+    An item under six words must stand there unchanged; a single common word as an
+    item therefore matches many documents. Null and empty texts match nothing.
     Documents with an equal doc_id count as one; repeated rows add nothing;
     other columns are ignored.
     """
     items = stored(benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
                    .where("item_id is not null").distinct(), "items")
-    item_seeds = stored(seeds(items, "item_id").withColumnRenamed("at", "item_at"), "item_seeds")
-    doc_seeds = seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
+    length = F.least(F.size("words"), F.lit(LONG_ITEM))
+    lengths = [row.length for row in items.where(length > 0).select(length.alias("length")).distinct().collect()]
+    masks = sorted({mask for words in lengths or [LONG_ITEM] for mask in masks_for(words)})
+    own = {mask: length.isin([words for words in range(1, LONG_ITEM + 1) if mask in masks_for(words)]) for mask in masks}
+    item_seeds = stored(seeds(items, "item_id", own).withColumnRenamed("at", "item_at"), "item_seeds")
+    doc_seeds = seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id",
+                      dict.fromkeys(masks, F.lit(True)))
     hits = stored(maybe_in(doc_seeds, "seed", item_seeds, turns=2).join(item_seeds, "seed")
                   .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
                   .distinct(), "hits")

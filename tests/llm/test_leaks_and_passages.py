@@ -17,6 +17,28 @@ def test_one_mask_always_fits_between_three_changed_words():
     assert all(any(not place & set(changed) for place in places) for changed in combinations(range(region), 3))
 
 
+def test_a_mask_fits_whatever_words_of_a_short_item_may_be_changed():
+    for size in range(1, decontamination.REGION + 1):
+        may_change = max(n for n in range(size) if (size - n) * decontamination.REGION / size >= decontamination.AGREEING)
+        places = [{at + i for i, c in enumerate(mask) if c == "1"}
+                  for mask in decontamination.masks_for(size) for at in range(size - len(mask) + 1)]
+        assert all(any(not place & set(changed) for place in places) for changed in combinations(range(size), may_change))
+
+
+def test_short_items_are_found(spark):
+    items = [prose(800 + size, size) for size in range(1, 15)]
+    texts = []
+    for item in items:
+        words = item.split()
+        if len(words) > 5:
+            words[len(words) // 2] = "changed"
+        texts.append(f"{prose(900 + len(words), 30)} {' '.join(words)} {prose(950 + len(words), 30)}")
+    found = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame(
+        list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert {(i, i, 30) for i in range(14)} <= {(row.doc_id, row.item_id, row.first_word) for row in found}
+    assert all(row.doc_id == row.item_id for row in found if row.item_id > 1)
+
+
 def changed(text: str, every: int) -> str:
     """The text with every ``every``-th word replaced, made up to imitate an edited copy."""
     return " ".join("changed" if i % every == every - 1 else word for i, word in enumerate(text.split()))
@@ -37,7 +59,7 @@ def test_leaks_survive_changed_words_and_clean_documents_stay(spark):
         documents(spark, texts + texts[:1] * 40 + odd_texts(), words="clash", seed=1),
         spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string").withColumn("at", F.lit(1)))
     got = {(row.doc_id, row.item_id) for row in found.collect()}
-    want = {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1), (5, 2)} | {(len(texts) + i, 0) for i in range(40)}
+    want = {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (9, 3)} | {(len(texts) + i, 0) for i in range(40)}
     assert got == want
     assert {row.doc_id: row.first_word for row in found.where("doc_id < 3").collect()} == {0: 60, 1: 60, 2: -10}
 
