@@ -27,9 +27,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, as one row.
+
+    Rows of one doc_id count as copies. Those without a doc_id are told apart by text.
+    """
     groups = simhash.near_duplicates(docs, words=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return (kept.withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
