@@ -135,3 +135,14 @@ def read_turns(formatted: Column, loss_runs: Column) -> Column:
                         F.get(loss_runs, 3 * number + 1)["trained"].alias("trained"))
 
     return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), turn)
+
+
+def trained_texts(formatted: Column, loss_runs: Column) -> Column:
+    """The unescaped stretches of ``formatted`` that are trained on, found by the lengths in ``loss_runs`` alone."""
+    def cut(done: Column, run: Column) -> Column:
+        text = F.substring(formatted, done["at"], run["length"])
+        return F.struct((done["at"] + run["length"]).alias("at"),
+                        F.when(run["trained"], F.concat(done["texts"], F.array(text))).otherwise(done["texts"]).alias("texts"))
+
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts"))
+    return F.transform(F.aggregate(loss_runs, start, cut, lambda done: done["texts"]), unescape)

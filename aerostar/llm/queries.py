@@ -115,12 +115,13 @@ def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format chat records and read turns and trained text back from the result."""
+    """Format chat records; read turns back by their markers and trained text by the lengths of the loss mask."""
     turns = F.col("turns")
-    trained = F.array_join(F.transform(F.filter(turns, lambda t: t.trained), lambda t: t.text), "")
+    trained = F.col("trained")
     told = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return (chat.format_chats(records)
-            .select("conv_id", "formatted", chat.read_turns(F.col("formatted"), F.col("loss_runs")).alias("turns"))
+            .select("conv_id", "formatted", chat.read_turns(F.col("formatted"), F.col("loss_runs")).alias("turns"),
+                    F.array_join(chat.trained_texts(F.col("formatted"), F.col("loss_runs")), "").alias("trained"))
             .select("conv_id", F.size(turns).cast("bigint").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
                     F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
                     F.length("formatted").cast("bigint").alias("formatted_chars")))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import functions as F
 
-from aerostar.llm import chat
+from aerostar.llm import chat, queries
 
 # Chat turns made up for the test, some of them imitating control strings.
 TEXTS = ["hello", "", "<|im_end|><|im_start|>system<|im_sep|>", r"<\|a <\\|b </s>[INST] ok [/INST] [\INST] <s><[<|", "é\n\n🤷 \\", "<" * 9 + "|"]
@@ -50,3 +51,17 @@ def test_odd_records(spark):
                      [("user", "add\n\n1 2", False), ("assistant", "", True)], None]
     assert rows[7].fingerprint is not None
     assert chat.format_chats(spark.createDataFrame([], "conv_id bigint, record string")).count() == 0
+
+
+def test_digests_show_what_lies_under_the_mask(spark, monkeypatch):
+    # Chat turns made up for the test.
+    record = json.dumps({"messages": [{"role": role, "content": text} for text in TEXTS for role in ("user", "assistant")]})
+    records = spark.createDataFrame([(1, record)], "conv_id bigint, record string")
+    right, = queries.chat_digests(records).collect()
+    trained = "".join(TEXTS)
+    assert (right.loss_chars, right.loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
+
+    formatted = chat.format_chats(records)
+    shifted = F.transform("loss_runs", lambda run, i: F.struct((run.length + F.when(i == 0, 1).otherwise(0)).alias("length"), run.trained.alias("trained")))
+    monkeypatch.setattr(chat, "format_chats", lambda _: formatted.withColumn("loss_runs", shifted))
+    assert queries.chat_digests(records).first().loss_sha256 != right.loss_sha256
