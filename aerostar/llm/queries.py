@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.llm import (
-    bpe, chat, decontamination, line_dedup, passages, quality_model, quality_rules, secrets, simhash, token_counts,
+    bpe, chat, decontamination, line_dedup, passages, pieces, quality_model, quality_rules, secrets, simhash, token_counts,
 )
 from aerostar.session import new_workspace
 
@@ -26,6 +26,11 @@ def byte_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe() -> str:
+    """The SentencePiece BPE model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def ids_digest(ids: Column) -> Column:
     """SHA-256 (hex) of token ids written as little-endian unsigned 32-bit integers."""
     def hashed(lists: pa.Array) -> pa.Array:
@@ -35,12 +40,22 @@ def ids_digest(ids: Column) -> Column:
     return F.arrow_udf(hashed, "string")(ids)
 
 
-def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document and decode the ids again; digests of both show the round trip."""
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), byte_bpe()).alias("ids"))
+def round_trip(texts: DataFrame, codec, tokenizer: str) -> DataFrame:
+    """Encode every document with ``codec`` and decode the ids again; digests of both show the round trip."""
+    encoded = texts.select("doc_id", codec.encode(F.col("text"), tokenizer).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           ids_digest(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(bpe.decode(F.col("ids"), byte_bpe()), 256).alias("decoded_sha256"))
+                          F.sha2(codec.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE: token count and digests of every document's ids and decoded text."""
+    return round_trip(table(spark, folder, "documents"), bpe, byte_bpe())
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece BPE: token count and digests of every document's ids and decoded text."""
+    return round_trip(table(spark, folder, "documents"), pieces, piece_bpe())
 
 
 def spans_text(findings: Column) -> Column:
