@@ -3,9 +3,9 @@
 A word's grams, its pairs of adjacent letters, are ordered by rarity. One edit
 spoils at most one of two disjoint grams. So of two near words, the one whose
 first grams are rarer overall has a pivot, one of two disjoint rare grams, that
-also stands among the first grams of the other. The edit lies on one side of it
-and leaves the text on the other side as it was; each gram is therefore indexed
-with its side, which fixes its position from that end of the word.
+also stands among the first grams of the other. The edit lies on one side of it,
+in one half of that side, and leaves the rest as it was. Each gram is therefore
+indexed with that rest, which fixes its position from the ends of the word.
 """
 
 from __future__ import annotations
@@ -64,20 +64,32 @@ def pivots_of(places: list[int], order: list[int]) -> tuple[int, int]:
     return best
 
 
+def surroundings(word: str, at: int, length: int) -> tuple[str, str]:
+    """What an edit to the right of the gram at ``at`` leaves in place, if it lies in the far or in the near half.
+
+    The halves are those of a word of ``length`` letters, which ``word`` may be one edit away from.
+    """
+    far = (length - at - 2) // 2
+    return word[:length - far] + "-", word[:at + 2] + "-" + word[len(word) - far:]
+
+
 def word_grams(word: str, counts: np.ndarray) -> tuple[int, list[str], list[str]]:
-    """Of one word: the order of its last first gram, its pivots and its first grams.
+    """Of one word: the order of its last first gram, its pivots and its first grams with their surroundings.
 
-    A gram is written with all that stands before it, or after it. An edit that
-    spoils neither pivot's side would have to lie on both sides of the word at once,
-    so the left pivot is needed with what is before it only, the right one with what is after.
+    An edit is to the right of the left pivot or to the left of the right one. The latter
+    is the same case in the reversed word.
     """
     marks = [crc32(word[at:at + 2].encode()) for at in range(len(word) - 1)]
     order = [int(counts[mark % GRAM_BUCKETS]) << 32 | mark for mark in marks]
     last = sorted(order)[FIRST_GRAMS - 1]
     first = [at for at, one in enumerate(order) if one <= last]
     left, right = pivots_of(first, order)
-    return (last, [word[:left + 2] + "-", "-" + word[right:]],
-            [word[:at + 2] + "-" for at in first] + ["-" + word[at:] for at in first])
+    size, back, end = len(word), word[::-1], len(word) - 2
+    pivots = [">" + one for one in surroundings(word, left, size)] + ["<" + one for one in surroundings(back, end - right, size)]
+    grams = {mark + one for at in first for length in (size - 1, size, size + 1)
+             for mark, side, start in ((">", word, at), ("<", back, end - at)) if start + 2 <= length
+             for one in surroundings(side, start, length)}
+    return last, pivots, list(grams)
 
 
 def indexed(vocabulary: DataFrame, counts: np.ndarray) -> DataFrame:
