@@ -20,6 +20,7 @@ from aerostar.operators.enrich import attach_sensors as _attach_sensors
 from aerostar.operators.enrich import attach_weather as _attach_weather
 from aerostar.plans.tables import open_tables
 from aerostar.session import ensure_utc, new_workspace, stored
+from aerostar.schemas import PARTITION_COLUMNS
 from aerostar.sources.lake import read_staged, write_staged
 from aerostar.sources.warehouse import Warehouse
 
@@ -353,8 +354,8 @@ def _incremental_table(spark: SparkSession, sf_dir: str, name: str, fact: bool)
 
     wh = _warehouse(spark, name)
     wh.replace(name, model(_before(stg, PRIOR_CUTOFF)))
-    mark = wh.table(name).agg(F.max("weather_timestamp")).first()[0]
-    wh.append(name, incremental.newer_than(model(stg), mark))
+    mark = wh.mark(name, "weather_timestamp")
+    wh.append(name, incremental.newer_than(model(stg), mark), marked="weather_timestamp")
     return wh.table(name)
 
 
@@ -373,25 +374,26 @@ UPSERT_BATCH_START = _dt.datetime(2025, 9, 28, 12)
 
 def upsert_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge an overlapping fact batch into the stored fact on its composite key."""
-    from aerostar.operators import incremental
+    from aerostar.plans.merge import merge_into
     fact = models.build_fact(models.build_base(open_tables(spark, sf_dir).staging))
-    wh = _warehouse(spark, "upsert")
-    target = wh.replace("fact_air_quality",
-                        fact.where(F.col("ingestion_time") < F.lit(PRIOR_CUTOFF)
-                                   .cast("timestamp_ntz")))
-    batch = fact.where(F.col("ingestion_time") >= F.lit(UPSERT_BATCH_START)
-                       .cast("timestamp_ntz"))
-    return wh.replace("fact_air_quality", incremental.upsert(target, batch))
+    wh, parts = _warehouse(spark, "upsert"), ["ingestion_time"]
+    wh.replace("fact_air_quality", fact.where(F.col("ingestion_time") < F.lit(PRIOR_CUTOFF).cast("timestamp_ntz")), parts)
+    batch = fact.where(F.col("ingestion_time") >= F.lit(UPSERT_BATCH_START).cast("timestamp_ntz"))
+    merge_into(wh, "fact_air_quality", batch, parts)
+    return wh.table("fact_air_quality")
 
 
 def refresh_with_lookback(spark: SparkSession, sf_dir: str, lookback_hours: float = 6) -> DataFrame:
     """Base refresh that re-reads a window before the mark and merges on the key."""
     from aerostar.operators import incremental
+    from aerostar.plans.merge import merge_into
     stg = open_tables(spark, sf_dir).staging
-    wh = _warehouse(spark, "lookback")
-    target = wh.replace("base_air_quality", models.build_base(_before(stg, PRIOR_CUTOFF)))
-    merged = incremental.upsert_with_lookback(models.build_base(stg), target, lookback_hours)
-    return wh.replace("base_air_quality", merged)
+    wh, name = _warehouse(spark, "lookback"), "base_air_quality"
+    wh.replace(name, models.build_base(_before(stg, PRIOR_CUTOFF)), PARTITION_COLUMNS)
+    mark = wh.mark(name, "weather_timestamp")
+    since = mark and mark - _dt.timedelta(hours=lookback_hours)
+    merge_into(wh, name, incremental.newer_than(models.build_base(stg), since), PARTITION_COLUMNS)
+    return wh.table(name)
 
 
 # End-to-end refresh -------------------------------------------------------

@@ -4,10 +4,16 @@ Tables that are rebuilt or merged are written as a new physical version and
 published by re-pointing a view, so readers switch to the new contents in one
 catalog operation and a job may read the table it is replacing. Append-only
 tables (staging) are plain tables.
+
+A table's mark, the greatest value of a column, is kept as a property of the
+version that holds the rows. Every write removes it first, and only an append that
+succeeded puts the new one back, so a mark that is there is always right; one
+that isn't is found again by a scan.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +48,41 @@ class Warehouse:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def _current(self, name: str) -> str | None:
+        """The physical table that ``name`` shows, None if there is none."""
+        versions = self._versions(name)
+        return self.qualified(f"{name}__v{versions[-1]}") if versions else None
+
+    def _stored_mark(self, physical: str, column: str) -> str | None:
+        """The mark's text, '' for a table without any value; None if it isn't stored."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {physical}").collect()
+        return {row["key"]: row["value"] for row in rows}.get(f"mark.{column}")
+
+    def _forget_marks(self, physical: str) -> None:
+        for row in self.spark.sql(f"SHOW TBLPROPERTIES {physical}").collect():
+            if row["key"].startswith("mark."):
+                self.spark.sql(f"ALTER TABLE {physical} UNSET TBLPROPERTIES ('{row['key']}')")
+
+    def _store_mark(self, physical: str, column: str, value: _dt.datetime | None) -> None:
+        text = value.isoformat() if value else ""
+        self.spark.sql(f"ALTER TABLE {physical} SET TBLPROPERTIES ('mark.{column}' = '{text}')")
+
+    def mark(self, name: str, column: str) -> _dt.datetime | None:
+        """Greatest value of a time column; None for an absent or empty table or one without values.
+
+        Read from the table's properties; the rows are scanned only after a
+        write that didn't keep the mark.
+        """
+        physical = self._current(name)
+        if physical is None:
+            return None
+        text = self._stored_mark(physical, column)
+        if text is not None:
+            return _dt.datetime.fromisoformat(text) if text else None
+        value = self.spark.table(physical).agg(F.max(column)).first()[0]
+        self._store_mark(physical, column, value)
+        return value
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
@@ -65,30 +106,36 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {physical}")
         return self.table(name)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, marked: str | None = None) -> int:
         """Append rows without de-duplication and return how many were added.
 
-        The row count is observed during the write itself, so no second pass
-        over the input is needed. A table that does not exist yet is created.
+        The row count and, if ``marked`` names a column, its greatest value are
+        observed during the write itself, so no second pass over the input is
+        needed and the table's mark moves on with its rows. A table that does not
+        exist yet is created.
         """
+        before = self.mark(name, marked) if marked else None
         obs = Observation(f"append_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        versions = self._versions(name)
-        if not versions:
+        greatest = F.max(marked) if marked else F.lit(None)
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), greatest.alias("greatest"))
+        physical = self._current(name)
+        if physical is None:
             self.replace(name, observed, partition_by)
         else:
-            physical = self.qualified(f"{name}__v{versions[-1]}")
-            cols = self.spark.table(physical).columns
-            observed.select(*cols).write.insertInto(physical)
+            self._forget_marks(physical)
+            observed.select(*self.spark.table(physical).columns).write.insertInto(physical)
+        if marked:
+            values = [value for value in (before, obs.get.get("greatest")) if value is not None]
+            self._store_mark(self._current(name), marked, max(values, default=None))
         return int(obs.get.get("rows", 0))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` of the current version."""
-        versions = self._versions(name)
-        if not versions:
+        physical = self._current(name)
+        if physical is None:
             self.replace(name, df, partition_by)
             return
-        physical = self.qualified(f"{name}__v{versions[-1]}")
+        self._forget_marks(physical)
         cols = self.spark.table(physical).columns
         key = "spark.sql.sources.partitionOverwriteMode"
         # The rows' own session decides: a streaming batch has another one than the warehouse.
@@ -102,10 +149,10 @@ class Warehouse:
 
     def clear_partition(self, name: str, values: dict) -> None:
         """Leave one partition of the current version without rows, if the table exists."""
-        versions = self._versions(name)
-        if not versions:
+        physical = self._current(name)
+        if physical is None:
             return
-        physical = self.qualified(f"{name}__v{versions[-1]}")
+        self._forget_marks(physical)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                             for f in self.spark.table(physical).schema if f.name not in values)
         # An empty value is stored as NULL, as partition folders can't be named ''.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,42 +12,39 @@ from aerostar.functions.times import ingestion_time
 from aerostar.operators import models, staging
 from aerostar.operators.joins import sized_side
 from aerostar.plans import refresh as jobs
-from aerostar.plans.restage import restage
-from aerostar.session import stored
-from aerostar.sources.lake import read_staged, write_staged
+from aerostar.plans.restage import replace_hours, restage
+from aerostar.sources.hourly_zone import HourlyZone
+from aerostar.sources.lake import read_staged
 from aerostar.sources.warehouse import Warehouse
 from aerostar.streaming.sources import LandingSource, run_until_caught_up
 
 
-def touched_hours(reading: DataFrame, weather: DataFrame) -> DataFrame:
-    """Path-hour folder tuples named by landings of either feed."""
-    return (reading.select(*path_parts("source_path", "openaq"))
-            .unionByName(weather.select(*path_parts("source_path", "weather"))))
+def landings(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Landed documents of both feeds in one table, told apart by ``feed``."""
+    shared = ["doc_id", "source_path", "landed_at"]
+    return (readings.select(F.lit("openaq").alias("feed"), *shared, "results")
+            .unionByName(weather.select(F.lit("weather").alias("feed"), *shared, "body"), allowMissingColumns=True))
 
 
-def replace_hours(rows: DataFrame, hours: DataFrame, lake: str) -> DataFrame:
-    """Make ``rows`` the lake's contents for ``hours``; return the hours left without rows.
+def _start(spark: SparkSession, readings: LandingSource, weather: LandingSource,
+           checkpoint: str, per_batch: Callable[[DataFrame, DataFrame, DataFrame], None]) -> None:
+    """Call ``per_batch`` with the hours that each batch of landings touches and with all landings of those hours.
 
-    A partition overwrite replaces only hours that have rows. An hour whose
-    files were rewritten to nothing is overwritten with an empty file, if the
-    lake holds it.
+    New documents first join those kept by hour beside the checkpoint. A batch
+    therefore reads its own files and the touched hours, after a restart too.
     """
-    spark = rows.sparkSession
-    rows = stored(rows, "restaged")
-    write_staged(rows, lake)
-    emptied = stored(hours.join(rows.select(*PARTS).distinct(), PARTS, "left_anti"), "emptied")
-    held = read_staged(spark, lake).select(*PARTS).distinct().join(emptied, PARTS, "left_semi")
-    nothing = rows.drop(*PARTS).limit(0).coalesce(1)
-    for hour in held.collect():
-        folders = [f"{part}={hour[part] or '__HIVE_DEFAULT_PARTITION__'}" for part in PARTS]
-        nothing.write.mode("overwrite").parquet("/".join([lake, *folders]))
-    return emptied
-
-
-def _start(spark: SparkSession, readings: LandingSource, weather: LandingSource,
-           checkpoint: str, per_batch) -> None:
-    touched = touched_hours(readings.stream(spark), weather.stream(spark))
-    query = (touched.writeStream.foreachBatch(per_batch)
+    zone = HourlyZone(f"{checkpoint.rstrip('/')}-landed")
+
+    def add_and_call(batch: DataFrame, batch_id: int) -> None:
+        touched = []
+        for feed in ("openaq", "weather"):
+            docs = batch.where(F.col("feed") == feed)
+            zone.add(docs, feed, str(batch_id))
+            touched.append(docs.select(*path_parts("source_path", feed)))
+        hours = sized_side(touched[0].union(touched[1]).distinct())
+        per_batch(zone.read(spark, "openaq", hours), zone.read(spark, "weather", hours), hours)
+
+    query = (landings(readings.stream(spark), weather.stream(spark)).writeStream.foreachBatch(add_and_call)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
@@ -54,9 +53,8 @@ def _start(spark: SparkSession, readings: LandingSource, weather: LandingSource,
 def stream_stage(spark: SparkSession, readings: LandingSource, weather: LandingSource,
                  catalog: DataFrame, lake: str, checkpoint: str) -> None:
     """Stage newly landed files: each batch restages the hours it touched."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = sized_side(batch.distinct())
-        replace_hours(restage(readings.batch(spark), weather.batch(spark), catalog, hours), hours, lake)
+    def per_batch(reading_docs: DataFrame, weather_docs: DataFrame, hours: DataFrame) -> None:
+        replace_hours(restage(reading_docs, weather_docs, catalog, hours), hours, lake)
 
     _start(spark, readings, weather, checkpoint, per_batch)
 
@@ -96,7 +94,7 @@ def rebuild_hours(reading_docs: DataFrame, weather_docs: DataFrame, catalog: Dat
 def stream_refresh(spark: SparkSession, readings: LandingSource, weather: LandingSource,
                    catalog: DataFrame, lake: str, wh: Warehouse, checkpoint: str) -> None:
     """Keep the star current: each batch rebuilds the hours it touched."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rebuild_hours(readings.batch(spark), weather.batch(spark), catalog, sized_side(batch.distinct()), lake, wh)
+    def per_batch(reading_docs: DataFrame, weather_docs: DataFrame, hours: DataFrame) -> None:
+        rebuild_hours(reading_docs, weather_docs, catalog, hours, lake, wh)
 
     _start(spark, readings, weather, checkpoint, per_batch)
