@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +51,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{new_workspace(spark, name)}/{name}"
     # The written table replaces the shuffles that led to it, so their files can go at once.
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(cleanup)
-    spark.conf.set(cleanup, "true")
-    try:
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(cleanup, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting at ``value`` for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def foldered(df: DataFrame, columns: list[str]) -> Iterator[DataFrame]:
+    """``df`` dealt out for a write that is partitioned by ``columns``, to be done within the ``with``.
+
+    Each folder is written by one task, or by several if it is large. Small tasks
+    aren't merged: opening the files of many folders takes longer than filling them.
+    """
+    with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield df.hint("rebalance", *columns)

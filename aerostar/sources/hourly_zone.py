@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from aerostar import schemas
 from aerostar.functions.paths import PARTS, path_parts
+from aerostar.session import foldered
 
 SCHEMAS = {"openaq": schemas.READING_DOCS, "weather": schemas.WEATHER_DOCS}
 
@@ -23,24 +24,23 @@ def hour_folder(parts: list) -> Column:
 
 
 class HourlyZone:
-    """Documents of both feeds under ``root``, foldered by feed, path hour and batch."""
+    """Documents of both feeds under ``root``, foldered by feed, batch and path hour."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def add(self, docs: DataFrame, feed: str, batch: str) -> None:
         """Store landed documents. Adding the same batch again replaces its files, so a retry leaves no copies."""
-        (docs.select(*schemas.columns(SCHEMAS[feed]), hour_folder(path_parts("source_path", feed)).alias("path_hour"),
-                     F.lit(batch).alias("batch"))
-         .hint("rebalance", "path_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("compression", "zstd").partitionBy("path_hour", "batch").parquet(f"{self.root}/{feed}"))
+        hour = hour_folder(path_parts("source_path", feed)).alias("path_hour")
+        with foldered(docs.select(*schemas.columns(SCHEMAS[feed]), hour), ["path_hour"]) as rows:
+            rows.write.mode("overwrite").partitionBy("path_hour").parquet(f"{self.root}/{feed}/batch={batch}")
 
     def read(self, spark: SparkSession, feed: str, hours: DataFrame | None = None) -> DataFrame:
         """All landings of a feed, or those of the given hours (rows of the four path parts).
 
         The hours, one short text each, become a filter on folders, so other hours' files stay unread.
         """
-        folders = [StructField(name, StringType()) for name in ("path_hour", "batch")]
+        folders = [StructField(name, StringType()) for name in ("batch", "path_hour")]
         docs = spark.read.schema(StructType(SCHEMAS[feed].fields + folders)).parquet(f"{self.root}/{feed}")
         if hours is not None:
             names = [row[0] for row in hours.select(hour_folder(PARTS)).distinct().collect()]

@@ -15,10 +15,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aerostar.session import foldered, setting
+
 
 class Warehouse:
     """A namespace of warehouse tables stored under ``location``."""
@@ -99,10 +102,11 @@ class Warehouse:
         versions = self._versions(name)
         version = (versions[-1] + 1) if versions else 1
         physical = self.qualified(f"{name}__v{version}")
-        writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(physical)
+            with foldered(df, partition_by) as rows:
+                rows.write.mode("errorifexists").format("parquet").partitionBy(*partition_by).saveAsTable(physical)
+        else:
+            df.write.mode("errorifexists").format("parquet").saveAsTable(physical)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {physical}")
         return self.table(name)
 
@@ -123,7 +127,9 @@ class Warehouse:
             self.replace(name, observed, partition_by)
         else:
             self._forget_marks(physical)
-            observed.select(*self.spark.table(physical).columns).write.insertInto(physical)
+            rows = observed.select(*self.spark.table(physical).columns)
+            with foldered(rows, partition_by) if partition_by else nullcontext(rows) as rows:
+                rows.write.insertInto(physical)
         if marked:
             values = [value for value in (before, obs.get.get("greatest")) if value is not None]
             self._store_mark(self._current(name), marked, max(values, default=None))
@@ -137,15 +143,10 @@ class Warehouse:
             return
         self._forget_marks(physical)
         cols = self.spark.table(physical).columns
-        key = "spark.sql.sources.partitionOverwriteMode"
         # The rows' own session decides: a streaming batch has another one than the warehouse.
-        conf = df.sparkSession.conf
-        previous = conf.get(key)
-        conf.set(key, "dynamic")
-        try:
-            df.select(*cols).write.mode("overwrite").insertInto(physical)
-        finally:
-            conf.set(key, previous)
+        with (setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+              foldered(df.select(*cols), partition_by) as rows):
+            rows.write.mode("overwrite").insertInto(physical)
 
     def clear_partition(self, name: str, values: dict) -> None:
         """Leave one partition of the current version without rows, if the table exists."""

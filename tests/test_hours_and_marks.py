@@ -38,7 +38,7 @@ def test_a_batch_reads_only_the_hours_it_touches(spark):
     bodies.write.parquet(f"{run}/w/0")
     streams.stream_stage(spark, readings, weather, catalog, f"{run}/lake", f"{run}/checkpoint")
     # From now on, reading the kept documents of hour 9 would fail.
-    kept = glob.glob(f"{run}/checkpoint-landed/*/path_hour=2025-10-01-09/**/*.parquet", recursive=True)
+    kept = glob.glob(f"{run}/checkpoint-landed/*/*/path_hour=2025-10-01-09/*.parquet", recursive=True)
     assert len(kept) >= 2
     for path in kept:
         with open(path, "wb") as file:
