@@ -22,8 +22,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that repeat an earlier one; documents made of nothing else go."""
-    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    """Remove lines that repeat an earlier one; documents made of nothing else go.
+
+    Short lines that may be equal by chance stay.
+    """
+    return line_dedup.without_lines(docs, line_dedup.without_chance_matches(line_dedup.repeated_lines(docs)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     groups = simhash.near_duplicates(docs, words=3, max_bits=2)
     kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    return (kept.withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+    same = line_dedup.free_name(docs, "same_text")
+    return (kept.withColumn(same, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+            .dropDuplicates(["doc_id", same]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
