@@ -25,6 +25,8 @@ from aerostar.session import stored
 WORDS = 5
 # Word counts are kept for this many buckets of words, whatever the vocabulary.
 WORD_BUCKETS = 1 << 16
+# Text handled at a time; its working arrays are about a hundred times as large.
+BLOCK = 1 << 18
 # Lines of one token that are compared in one piece of work.
 PIECE = 256
 # Room for rounding in comparisons of similarities.
@@ -32,14 +34,14 @@ SLACK = 1e-9
 PAIR_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int32())
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, their texts and their lines of a block, and where each text's lines start."""
+def lowered_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined texts of a block with A-Z as lower case, and where each text starts."""
     data, edges = joined_bytes(texts)
-    data = np.where((data >= 0x41) & (data <= 0x5A), data + 0x20, data).astype(np.uint8)
-    starts, ends = word_spans(data)
-    lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
-    return (span_hashes(data, starts, ends), np.searchsorted(edges, starts, side="right") - 1,
-            lines[starts], lines[edges[:-1]])
+    return data + ((data >= 0x41) & (data <= 0x5A)).view(np.uint8) * np.uint8(0x20), edges
+
+
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64)
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
@@ -47,8 +49,9 @@ def word_levels(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(WORD_BUCKETS, np.int64)
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                counts += np.bincount(words_of(block)[0] % np.uint64(WORD_BUCKETS), minlength=WORD_BUCKETS)
+            for block in text_blocks(batch.column(0), BLOCK):
+                data = lowered_bytes(block)[0]
+                counts += np.bincount(bucket_of(span_hashes(data, *word_spans(data))), minlength=WORD_BUCKETS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
@@ -66,17 +69,24 @@ class LineSets:
     fewer. A token is a 63-bit number: seven bits for how frequent its words are, the
     rest from its hash. Sorted tokens are therefore ordered by rarity. ``tokens``
     holds the distinct tokens of line i from ``starts[i]`` to ``starts[i + 1]``.
+    ``letters`` counts the bytes of letters of a line under WORDS words; longer ones have -1.
     """
 
     def __init__(self, texts: pa.Array, levels: np.ndarray):
-        hashes, owner, line, first_line = words_of(texts)
+        data, edges = lowered_bytes(texts)
+        starts, ends = word_spans(data)
+        hashes, owner = span_hashes(data, starts, ends), np.searchsorted(edges, starts, side="right") - 1
+        lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
+        line, first_line = lines[starts], lines[edges[:-1]]
+        letters = np.concatenate([[0], np.cumsum((data >= 0x80) | (data >= 0x61) & (data <= 0x7A))])
         bounds = np.flatnonzero(np.diff(line, prepend=-1, append=-1))
+        of_line = np.where(np.diff(bounds) < WORDS, letters[ends[bounds[1:] - 1]] - letters[starts[bounds[:-1]]], -1)
         ends = np.minimum(np.arange(len(line)) + WORDS, np.repeat(bounds[1:], np.diff(bounds)))
         whole = ends - np.arange(len(line)) == WORDS
         whole[bounds[:-1]] = True
         at = np.flatnonzero(whole)
         ends = ends[at]
-        level = np.concatenate([[0], np.cumsum(levels[(hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)], dtype=np.int64)])
+        level = np.concatenate([[0], np.cumsum(levels[bucket_of(hashes)], dtype=np.int64)])
         tokens = ((run_hashes(hashes, at, ends) >> np.uint64(8)).astype(np.int64)
                   | (level[ends] - level[at]) << 56)
         order = np.argsort(tokens)
@@ -91,6 +101,7 @@ class LineSets:
         self.sizes = np.diff(self.starts)
         self.owner = owner[at[self.starts[:-1]]]
         self.line = line[at[self.starts[:-1]]] - first_line[self.owner]
+        self.letters = of_line
         spread = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(self.tokens.astype(np.uint64)))])
         self.digest = mixed(spread[self.starts[1:]] - spread[self.starts[:-1]]).view(np.int64)
 
@@ -101,16 +112,16 @@ def prefix_length(size, similarity: float):
 
 
 def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
-    """array<struct<token, line, digest, size, place>>: the first tokens of every line of each text.
+    """array<struct<token, line, digest, size, place, letters>>: the first tokens of every line of each text.
 
     ``size`` is the size of the line's token set. Lines with equal token sets agree in digest and in the token at place 0.
     """
     kind = pa.list_(pa.struct([("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64()),
-                              ("size", pa.int32()), ("place", pa.int32())]))
+                              ("size", pa.int32()), ("place", pa.int32()), ("letters", pa.int32())]))
 
     def listed(texts: pa.Array) -> pa.Array:
         parts = []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, BLOCK):
             sets = LineSets(block, levels)
             place = np.arange(len(sets.tokens)) - np.repeat(sets.starts[:-1], sets.sizes)
             first = place < np.repeat(prefix_length(sets.sizes, similarity), sets.sizes)
@@ -118,12 +129,12 @@ def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
             rows = pa.StructArray.from_arrays(
                 [pa.array(sets.tokens[first]), pa.array(sets.line[number].astype(np.int32)),
                  pa.array(sets.digest[number]), pa.array(sets.sizes[number].astype(np.int32)),
-                 pa.array(place[first].astype(np.int32))], fields=list(kind.value_type))
+                 pa.array(place[first].astype(np.int32)), pa.array(sets.letters[number].astype(np.int32))], fields=list(kind.value_type))
             ends = np.searchsorted(sets.owner[number], np.arange(len(block) + 1)).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), rows))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,size:int,place:int>>")(text)
+    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,size:int,place:int,letters:int>>")(text)
 
 
 def wanted_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -217,7 +228,7 @@ def compare(work: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame
     def with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             rows = zip(*[column.to_pylist() for column in batch.columns[:-1]])
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK):
                 sets = LineSets(block, levels)
                 yield from ((*next(rows), sets.tokens[start:end]) for start, end in zip(sets.starts, sets.starts[1:]))
 
@@ -236,7 +247,7 @@ def compare(work: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Lines that repeat an earlier one: doc_id, line, n_matches, first_match struct<doc_id, line>.
+    """Lines that repeat an earlier one: doc_id, line, n_matches, first_match struct<doc_id, line>, letters.
 
     Lines are numbered from 0 and come in order of doc_id, then number. Two
     lines match if the Jaccard similarity of their token sets is at least
@@ -244,7 +255,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first of them; that first line alone is compared with other sets and counts
     all earlier ones that match. So copies aren't expanded and no link between
     different lines is lost. Letter case of A-Z and white space don't matter.
-    A line under five words, as is any without spaces, matches only equal ones.
+    A line under five words, as is any without spaces, matches only equal ones;
+    ``letters`` has its number of letters in bytes, and -1 for longer lines.
     Blank lines and null texts match nothing; repeated rows of a doc_id count as
     one document; other columns are ignored.
     """
@@ -252,11 +264,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     levels, place = word_levels(docs), F.struct("doc_id", "line")
 
     first = stored(docs.select("doc_id", F.inline(first_tokens(text, levels, similarity))), "first_tokens")
-    lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line")
+    lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line", "letters")
     equal = stored(lines.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first < last").select("digest", "rarest", "first"), "equal_lines")
     copies = (maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
-              .select("doc_id", "line", F.col("first").alias("match")).distinct())
+              .select("doc_id", "line", F.col("first").alias("match"), "letters").distinct())
 
     # Sets that can match a different one: at best that one has a single token more.
     first = first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
@@ -269,9 +281,31 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     work = stored(work_on_tokens(with_partners(members, similarity)), "work")
     lines = stored(wanted_lines(docs, work), "lines")
     similar = compare(work.join(lines, ["doc_id", "line"]), levels, similarity).select(
-        "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"))
+        "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"),
+        F.lit(-1).alias("letters"))
     return (copies.union(similar).groupBy("doc_id", "line")
-            .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match")))
+            .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match"), F.max("letters").alias("letters")))
+
+
+def without_chance_matches(repeated: DataFrame, least_letters: int = 12, least_documents: int = 20) -> DataFrame:
+    """``repeated`` without short lines that may well be equal by chance, to be used before lines are removed.
+
+    The last words of a wrapped paragraph or a closing bracket recur without being
+    copies. A line under five words stays listed only if it has ``least_letters`` bytes of
+    letters and stands in ``least_documents`` documents or more, as page footers do.
+    """
+    short = repeated.where(F.col("letters") >= least_letters)
+    common = (short.groupBy("first_match").agg(F.count_distinct("doc_id").alias("n"))
+              .where(F.col("n") >= least_documents - 1).select("first_match"))
+    return repeated.where("letters < 0").unionByName(short.join(common, "first_match", "left_semi").select(*repeated.columns))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -280,9 +314,17 @@ def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     A document that loses its every line with a word goes; ``n_chars``, if there
     is such a column, follows the new text.
     """
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains("_gone", number)), "\n")
-    joined = docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
+    def kept(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        return pa.array([None if lines is None else "\n".join(
+            [line for number, line in enumerate(text.split("\n")) if number not in lines])
+            for text, lines in ((text, lines and set(lines)) for text, lines in zip(texts.to_pylist(), gone.to_pylist()))], pa.string())
+
+    gone = free_name(docs, "gone")
+    removed = F.col(gone).isNotNull()
+    lines = repeated.groupBy("doc_id").agg(F.collect_set("line").alias(gone))
+    # Only texts that change travel to Python.
+    left = F.arrow_udf(kept, "string")(F.when(removed, F.col("text")), F.col(gone))
+    joined = docs.join(lines, "doc_id", "left").withColumn("text", F.when(removed, left).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+        joined = joined.withColumn("n_chars", F.when(removed, F.length("text")).otherwise(F.col("n_chars")))
+    return joined.where(~removed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

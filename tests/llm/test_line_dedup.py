@@ -70,3 +70,20 @@ def test_equal_short_lines_match(spark):
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
     assert {(row.doc_id, row.line, row.n_matches, tuple(row.first_match)) for row in rows} == {
         (1, 0, 1, (0, 0)), (1, 4, 1, (0, 1))}
+
+
+def test_short_lines_go_only_where_they_recur(spark):
+    # Made-up texts: wrapped prose, code and a page footer.
+    footer, bodies = "All rights reserved", [f"{prose(100 + i, 30)}\nles.\n}}\nby to." for i in range(25)]
+    docs = documents(spark, [f"{body}\n{footer}" for body in bodies] + ["twice at most\nles.", "twice at most"], gone=1)
+    repeated = line_dedup.repeated_lines(docs)
+    assert repeated.count() == 24 * 4 + 2
+    left = line_dedup.without_lines(docs, line_dedup.without_chance_matches(repeated)).orderBy("doc_id").collect()
+    assert [row.text for row in left] == [f"{bodies[0]}\n{footer}", *bodies[1:], "twice at most\nles.", "twice at most"]
+
+
+def test_removing_half_of_very_many_lines(spark):
+    number = 200_000
+    docs = documents(spark, ["\n".join(map(str, range(number)))])
+    odd = spark.range(1, number, 2).selectExpr("0L as doc_id", "cast(id as int) as line")
+    assert line_dedup.without_lines(docs, odd).first().text == "\n".join(map(str, range(0, number, 2)))
