@@ -48,7 +48,14 @@ def token_counter(path: str):
         ranks = {model.spelling(i): i for i in range(model.size) if i not in model.added.values()}
         engine = tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks,
                                    special_tokens=model.added)
-        return lambda texts: [len(engine.encode(text, allowed_special="all")) for text in texts]
+
+        def length(text: str) -> int:
+            try:
+                return len(engine.encode(text, allowed_special="all"))
+            except ValueError:  # It gives up on white space of about a million characters.
+                return len(model.encode(pa.array([text])).values)
+
+        return lambda texts: list(map(length, texts))
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
