@@ -23,14 +23,16 @@ LONG_ITEM = 15
 # An item of 6 to 10 words may have one changed word. One of 11 to 14 may have
 # two, and always has six adjacent words with at most one of them.
 SHORT_MASKS = ("11111", "101111", "110111", "111011", "111101")
+# Scripts that are written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Words compared around a hit, and how many of them must agree.
 REGION, AGREEING = 16, 13
 
 
 def word_hashes(text: Column) -> Column:
-    """Hash of each lower-cased word, a word being a run of letters and digits."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
+    """Hash of each lower-cased word: a run of letters and digits, or one character of a script without spaces."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"([{UNSPACED}]|[\\p{{L}}\\p{{N}}&&[^{UNSPACED}]]+)"))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def masks_for(words: int) -> tuple[str, ...]:

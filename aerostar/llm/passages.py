@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.llm.blocks import joined_bytes, run_hashes, span_hashes, text_blocks, word_spans
+from aerostar.llm.blocks import WHITESPACE, joined_bytes, run_hashes, span_hashes, text_blocks
 from aerostar.llm.prefilter import maybe_in
 from aerostar.session import stored
 
@@ -61,10 +61,22 @@ def held_before(digests: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return again
 
 
+def unit_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of UTF-8 bytes; a Chinese, Japanese, Thai or Lao character is a word of its own."""
+    inside = ~WHITESPACE[data]
+    # Their first bytes: U+3000 to U+9FFF, and U+0E00 to U+0EFF by the second byte too.
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    alone[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    opens = inside & (alone | ~np.concatenate([[False], inside[:-1]]))
+    opens[3:] |= inside[3:] & alone[:-3]
+    closes = inside & np.concatenate([opens[1:] | ~inside[1:], [True]])
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
 def cut_block(texts: pa.Array) -> pa.Array:
     """Chunks of each text of a block, with places in code points."""
     data, edges = joined_bytes(texts)
-    starts, ends = word_spans(data)
+    starts, ends = unit_spans(data)
     owner = np.searchsorted(edges, starts, side="right") - 1
     closes = closing_words(gear_hashes(data, edges[:-1])[ends - 1], owner)
     last = np.flatnonzero(closes)
@@ -95,6 +107,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     A chunk is repeated if a document with a smaller doc_id holds it, or its own
     document does further up; adjacent repeated chunks form a passage, reported
     from ``least_words`` words on.
+    Each character of a script without spaces counts as a word.
     ``start`` and ``end`` are code points of the whole text, end exclusive;
     ``earlier_doc_id`` is the smallest document that holds the passage's longest
     chunk, which may be ``doc_id`` itself. The first occurrence of a chunk is never

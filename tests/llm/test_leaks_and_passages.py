@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerostar.llm import decontamination, passages
@@ -139,3 +140,20 @@ def test_a_passage_repeated_inside_one_document_is_found(spark):
     row, = passages.repeated_passages(docs.union(docs)).collect()
     assert (row.doc_id, row.earlier_doc_id) == (1, 1) and row.n_words >= 30
     assert row.start >= text.rindex(passage) and text[row.start:row.end] in passage
+
+
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x9F00), (0x3041, 0x3096), (0x0E01, 0x0E2E)])
+def test_passages_in_text_without_spaces(spark, first, last):
+    rng = random.Random(first)
+
+    def written(length):
+        return "".join(chr(rng.randint(first, last)) for _ in range(length))
+
+    shared = written(300)
+    texts = [written(90) + shared + written(70), written(41) + shared + written(55), written(400), f"word {shared[:20]} word"]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id for row in found if row.end - row.start > 200} == {1} and all(row.doc_id in (1, 3) for row in found)
+    longest = max(found, key=lambda row: row.end - row.start)
+    assert texts[1][longest.start:longest.end] in shared
+    item = spark.createDataFrame([(5, shared[100:160])], "item_id int, text string")
+    assert {row.doc_id for row in decontamination.find_leaks(documents(spark, texts), item).collect()} == {0, 1}
