@@ -84,7 +84,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     A polynomial hash from one running sum: the sum over a run, divided by the
     power of the base at its start, doesn't depend on where it lies.
     """
-    size = max(2 * BLOCK_BYTES, 1 << len(values).bit_length())
+    size = max(BLOCK_BYTES // 2, 1 << len(values).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(_BASE, size)[:len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, size)[starts])

@@ -15,9 +15,13 @@ from aerostar.llm import (
 from aerostar.session import new_workspace
 
 TOKEN_LIMIT = 512
+# Texts are long: Spark's usual 10,000 rows of them take much of a worker's memory.
+BATCH_ROWS = 1000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. The session then hands texts to Python in batches of BATCH_ROWS."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
