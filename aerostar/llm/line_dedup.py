@@ -294,6 +294,7 @@ def without_chance_matches(repeated: DataFrame, least_letters: int = 12, least_d
     copies. A line under five words stays listed only if it has ``least_letters`` bytes of
     letters and stands in ``least_documents`` documents or more, as page footers do.
     """
+    repeated = stored(repeated, "repeated_lines")
     short = repeated.where(F.col("letters") >= least_letters)
     common = (short.groupBy("first_match").agg(F.count_distinct("doc_id").alias("n"))
               .where(F.col("n") >= least_documents - 1).select("first_match"))
