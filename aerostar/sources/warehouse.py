@@ -119,20 +119,19 @@ class Warehouse:
         exist yet is created.
         """
         before = self.mark(name, marked) if marked else None
+        if self._current(name) is None:
+            self.replace(name, df.limit(0), partition_by)
+        physical = self._current(name)
+        self._forget_marks(physical)
         obs = Observation(f"append_{name}")
         greatest = F.max(marked) if marked else F.lit(None)
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), greatest.alias("greatest"))
-        physical = self._current(name)
-        if physical is None:
-            self.replace(name, observed, partition_by)
-        else:
-            self._forget_marks(physical)
-            rows = observed.select(*self.spark.table(physical).columns)
-            with foldered(rows, partition_by) if partition_by else nullcontext(rows) as rows:
-                rows.write.insertInto(physical)
+        rows = df.select(*self.spark.table(physical).columns)
+        with foldered(rows, partition_by) if partition_by else nullcontext(rows) as rows:
+            # Observed last: Spark drops what comes before a shuffle that turns out empty.
+            rows.observe(obs, F.count(F.lit(1)).alias("rows"), greatest.alias("greatest")).write.insertInto(physical)
         if marked:
             values = [value for value in (before, obs.get.get("greatest")) if value is not None]
-            self._store_mark(self._current(name), marked, max(values, default=None))
+            self._store_mark(physical, marked, max(values, default=None))
         return int(obs.get.get("rows", 0))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
