@@ -418,15 +418,30 @@ def refresh_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _refresh(spark, sf_dir, None)
 
 
-def refresh_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all current documents as raw JSON and backfill the star from those files alone."""
+def _star_from_files(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A warehouse whose star was backfilled from raw JSON files."""
     from aerostar.plans import refresh
     from aerostar.sources.raw_zone import read_raw_zone, write_raw_zone
     t = open_tables(spark, sf_dir)
     wh, zone = _warehouse(spark, "refresh"), new_workspace(spark, "raw")
     refresh.build_warehouse(wh, t.staging)
     write_raw_zone(zone, landing.current_files(t.reading_docs), landing.current_files(t.weather_docs), t.station_catalog)
-    return refresh.refresh_accepted(spark, *read_raw_zone(spark, zone), new_workspace(spark, "lake"), wh)
+    refresh.refresh_accepted(spark, *read_raw_zone(spark, zone), new_workspace(spark, "lake"), wh)
+    return wh
+
+
+def refresh_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all current documents as raw JSON and backfill the star from those files alone."""
+    from aerostar.plans import refresh
+    return _star_from_files(spark, sf_dir).table(refresh.FACT)
+
+
+def set_aside_documents_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry documents that a backfill set aside into the star once corrected files of their paths have landed."""
+    from aerostar.plans.retry import retry_set_aside
+    t = open_tables(spark, sf_dir)
+    return retry_set_aside(t.reading_docs.unionByName(t.reading_resends), t.weather_docs.unionByName(t.weather_resends),
+                           t.station_catalog, _star_from_files(spark, sf_dir))
 
 
 def _staged_once(spark: SparkSession, sf_dir: str) -> DataFrame:

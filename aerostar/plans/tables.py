@@ -17,7 +17,7 @@ from aerostar.sources.landing import (
 
 @dataclass
 class LakeTables:
-    """The four input tables: catalog pages, both landing tables, staging."""
+    """The input tables: catalog pages, both landing tables with what was sent again, staging."""
 
     spark: SparkSession
     folder: str
@@ -33,6 +33,14 @@ class LakeTables:
     def weather_docs(self) -> DataFrame:
         return read_weather_docs(self.spark, self.path("weather_docs"))
 
+    @property
+    def reading_resends(self) -> DataFrame:
+        return read_reading_docs(self.spark, self.path("reading_resends"))
+
+    @property
+    def weather_resends(self) -> DataFrame:
+        return read_weather_docs(self.spark, self.path("weather_resends"))
+
     @property
     def station_catalog(self) -> DataFrame:
         return read_station_catalog(self.spark, self.path("station_catalog"))
