@@ -29,6 +29,8 @@ WORD_BUCKETS = 1 << 16
 BLOCK = 1 << 18
 # Lines of one token that are compared in one piece of work.
 PIECE = 256
+# Lines of more tokens are compared as arrays: sets of them take ten times the room.
+LONG = 1000
 # Room for rounding in comparisons of similarities.
 SLACK = 1e-9
 PAIR_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int32())
@@ -174,14 +176,21 @@ def matches_on(token: int, rows: list[tuple], within: bool, similarity: float) -
     before = np.array([one.searchsorted(token) for one in tokens])
 
     @cache
-    def token_sets(place: int) -> tuple[frozenset, frozenset]:
-        """All tokens of a line, and those rarer than ``token``."""
-        listed = tokens[place].tolist()
-        return frozenset(listed), frozenset(listed[:before[place]])
+    def rarer(place: int) -> frozenset:
+        return frozenset(tokens[place][:before[place]].tolist())
+
+    @cache
+    def all_tokens(place: int) -> frozenset:
+        return frozenset(tokens[place].tolist())
+
+    def common(one: int, other: int) -> int:
+        if max(sizes[one], sizes[other]) > LONG:
+            return len(np.intersect1d(tokens[one], tokens[other], assume_unique=True))
+        return len(all_tokens(one) & all_tokens(other))
 
     for later, earlier in pairs_to_compare(np.array(pieces), sizes, sizes - before, within, similarity):
-        (one, rarer), (other, others_rarer) = token_sets(later), token_sets(earlier)
-        if rarer.isdisjoint(others_rarer) and len(one & other) >= least_overlap(len(one) + len(other), similarity):
+        if (rarer(later).isdisjoint(rarer(earlier))
+                and common(later, earlier) >= least_overlap(sizes[later] + sizes[earlier], similarity)):
             yield docs[later], lines[later], docs[earlier], lines[earlier]
 
 

@@ -24,6 +24,8 @@ CLASSES = {
 STATISTICS = ("log_bytes", "log_words", "word_length", *[f"{c}_share" for c in CLASSES],
               "new_word_share", "repeated_run_share", "repeated_line_share", "words_per_line")
 BINS = 32
+# Text handled at a time; its working arrays are about a hundred times as large.
+BLOCK = 1 << 18
 
 
 def per_owner(owner: np.ndarray, count: int) -> np.ndarray:
@@ -146,7 +148,7 @@ def held_out(doc_id: Column) -> Column:
 def statistics(text: Column) -> Column:
     """The STATISTICS of each text as array<double>."""
     def measured(texts: pa.Array) -> pa.Array:
-        blocks = [document_statistics(block) for block in text_blocks(texts)]
+        blocks = [document_statistics(block) for block in text_blocks(texts, BLOCK)]
         return pa.array([row for block in blocks for row in block], pa.list_(pa.float64()))
 
     return F.arrow_udf(measured, "array<double>")(text)
@@ -170,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Boosted
 def quality_score(text: Column, model: BoostedTrees) -> Column:
     """Score from 0 to 1 of each whole text; null counts as the empty text."""
     def scored(texts: pa.Array) -> pa.Array:
-        parts = [model.score(document_statistics(block)) for block in text_blocks(texts)]
+        parts = [model.score(document_statistics(block)) for block in text_blocks(texts, BLOCK)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return F.arrow_udf(scored, "double")(text)
