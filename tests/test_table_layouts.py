@@ -31,7 +31,7 @@ def layouts(spark, tmp_path_factory):
     return f"{root}/files", f"{root}/folders"
 
 
-@pytest.mark.parametrize("query", [q.stream_freshness_alerts, q.stream_hourly_counts, q.stream_latest_conditions, q.stream_quarantine])
+@pytest.mark.parametrize("query", [q.stream_freshness_alerts, q.stream_hourly_counts, q.stream_latest_conditions, q.stream_quarantine, q.stream_stage])
 def test_stream_reads_both_layouts(spark, layouts, query):
     from_file, from_folder = (query(spark, folder).collect() for folder in layouts)
     assert from_file and not diff_rows(from_folder, from_file)
