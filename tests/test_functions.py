@@ -29,11 +29,20 @@ def one(spark, expr, value, dtype="string"):
     ("2025-10-01T09:00:60Z", None),
     ("2025-10-01 09:00:00Z", None),
     ("2025-10-01T09:00:00", None),
+    ("2025-10-01T09:00:00.1234567+19:30", dt.datetime(2025, 9, 30, 13, 30, 0, 123456)),
+    ("2025-10-01T09:00:00+01:60", None),
+    ("2025-10-01T09:00:00-01:00\n", dt.datetime(2025, 10, 1, 10)),
 ])
 def test_iso_instant(spark, text, expected):
     assert one(spark, times.iso_instant_to_ntz, text) == expected
 
 
+def test_iso_instant_matches_its_pattern_once(spark):
+    times_read = spark.createDataFrame([("",)], "v string").select(times.iso_instant_to_ntz("v").alias("r"))
+    plan = times_read._jdf.queryExecution().analyzed().toString()
+    assert plan.count(r"(\d{4})-(\d{2})") == 1
+
+
 @pytest.mark.parametrize("seconds, expected", [
     (1759309380, dt.datetime(2025, 10, 1, 9, 3)),
     (0, dt.datetime(1970, 1, 1)),
