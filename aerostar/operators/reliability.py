@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.paths import path_hour, station_id_from_path
 from aerostar.operators.landing import current_files, decode_weather_body
+from aerostar.session import stored
 
 
 def station_uptime(reading_docs: DataFrame, weather_docs: DataFrame) -> DataFrame:
@@ -18,18 +19,20 @@ def station_uptime(reading_docs: DataFrame, weather_docs: DataFrame) -> DataFram
     with the lowest uptime over all its days has rank 1.
     """
     def hours(docs: DataFrame, feed: str, up) -> DataFrame:
-        return current_files(docs).select(
+        # Texts are judged before files are compared, so none is sorted or shuffled.
+        judged = docs.select("source_path", "landed_at", "doc_id", up.alias("up"))
+        return current_files(judged).select(
             station_id_from_path("source_path").cast("bigint").alias("station_id"),
-            path_hour("source_path", feed).alias("hour"), F.lit(feed).alias("feed"), up.alias("up"))
+            path_hour("source_path", feed).alias("hour"), F.lit(feed).alias("feed"), "up")
 
     files = (hours(reading_docs, "openaq", F.lit(True))
              .union(hours(weather_docs, "weather", decode_weather_body("body")["has_current"]))
              .where("station_id is not null and hour is not null"))
-    per_day = (files.groupBy("station_id", "hour")
-               .agg((F.count_if(F.col("up") & (F.col("feed") == "openaq")) > 0).alias("read"),
-                    (F.count_if(F.col("up") & (F.col("feed") == "weather")) > 0).alias("seen"))
-               .groupBy("station_id", F.to_date("hour").alias("day"))
-               .agg(F.count_if(F.col("read") & F.col("seen")).alias("up_hours")))
+    per_day = stored(files.groupBy("station_id", "hour")
+                     .agg((F.count_if(F.col("up") & (F.col("feed") == "openaq")) > 0).alias("read"),
+                          (F.count_if(F.col("up") & (F.col("feed") == "weather")) > 0).alias("seen"))
+                     .groupBy("station_id", F.to_date("hour").alias("day"))
+                     .agg(F.count_if(F.col("read") & F.col("seen")).alias("up_hours")), "station_days")
     # One entry per calendar day, whatever the number of stations.
     days = [row.day for row in per_day.select("day").distinct().collect()]
     calendar = F.array(*map(F.lit, days)).cast("array<date>")

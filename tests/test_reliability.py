@@ -11,8 +11,11 @@ from statistics import median
 
 import pytest
 
+from aerostar.operators import reliability
+from aerostar.operators.landing import current_files
 from aerostar.plans import queries
 from aerostar.plans.tables import open_tables
+from tests import fixture
 
 
 def test_uptime_equals_brute_force(spark, data_dir):
@@ -49,6 +52,15 @@ def test_uptime_equals_brute_force(spark, data_dir):
         assert row.station_uptime == pytest.approx(sum(own) / 24 / len(own))
 
 
+def test_uptime_compares_files_without_their_texts(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(reliability, "current_files", lambda docs: compared.append(docs.columns) or current_files(docs))
+    readings, weather, _ = fixture.tables(spark)
+    up = {row.station_id: row.up_hours for row in reliability.station_uptime(readings, weather).collect()}
+    assert up == {101: 2, 102: 1}
+    assert len(compared) == 2 and not {"body", "results"} & {name for columns in compared for name in columns}
+
+
 def test_drift_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     latest = {}
