@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostar import schemas
-from aerostar.operators.inventory import quarantine_documents, weather_failures
+from aerostar.operators.inventory import quarantine_documents, reading_failures, weather_failures
 from aerostar.operators.joins import sized_side
 from aerostar.operators.landing import decode_weather_body
 from aerostar.plans import refresh as jobs
@@ -81,6 +81,13 @@ def test_weather_bodies_are_judged_and_read(spark, body, reason, temp):
     assert (row.current.temp if row.has_current else None) == temp
 
 
+def test_reading_rules_take_the_station_from_the_path_once(spark):
+    readings, _, _ = fixture.tables(spark)
+    assert reading_failures(readings).count() == 0
+    plan = reading_failures(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "lambda" in line and ".json$" in line.split("lambda", 1)[1]]
+
+
 def test_join_sides_follow_the_data(spark, tmp_path):
     path = str(tmp_path / "side")
     for rows in (3, 5):
