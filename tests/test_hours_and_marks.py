@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerostar import schemas
-from aerostar.operators import incremental, models
+from aerostar.operators import incremental, models, staging
 from aerostar.plans import refresh as jobs
 from aerostar.plans.merge import merge_into
 from aerostar.plans.tables import open_tables
 from aerostar.sources.hourly_zone import HourlyZone
-from aerostar.sources.lake import read_staged
+from aerostar.sources.lake import read_staged, write_staged
 from aerostar.sources.warehouse import Warehouse
 from aerostar.streaming import stage as streams
 from aerostar.streaming.sources import LandingSource
@@ -127,3 +127,21 @@ def test_refresh_empties_rewritten_hours_and_keeps_replaced_files_out(spark):
     fact = jobs.refresh_accepted(spark, docs.union(nothing.where("doc_id = 1")), bodies, catalog, f"{run}/second", other)
     assert {row.station_id for row in fact.where("ingestion_time = '2025-10-01 09:00'").collect()} == {"102"}
     assert other.table(jobs.QUARANTINE).count() == 1
+
+
+def test_rows_from_hour_folders_are_loaded_without_a_shuffle(spark, tmp_path):
+    docs, bodies, catalog = fixture.tables(spark)
+    write_staged(staging.stage(docs, bodies, catalog), f"{tmp_path}/lake")
+    loaded = staging.load_rows(read_staged(spark, f"{tmp_path}/lake"))
+    wh = Warehouse(spark, "aq_load", f"{tmp_path}/wh")
+    context = spark.sparkContext
+    context.setJobGroup("load", "load hours")
+    try:
+        for _ in range(2):
+            jobs.load_hours(wh, loaded)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("load")]
+    assert stages and max(stages) == 1
+    assert not diff_rows(wh.table(jobs.STAGING).drop(*PARTS).collect(), loaded.drop(*PARTS).collect())
