@@ -80,9 +80,9 @@ def rebuild_hours(reading_docs: DataFrame, weather_docs: DataFrame, catalog: Dat
         wh.clear_partition(jobs.BASE, {part: hour[part] for part in PARTS})
         wh.clear_partition(jobs.FACT, {"ingestion_time": hour["at"]})
     base_rows = models.build_base(loaded)
-    wh.overwrite_partitions(jobs.BASE, base_rows, PARTS)
+    wh.overwrite_partitions(jobs.BASE, base_rows, PARTS, dealt=True)
     fact_rows = models.build_fact(base_rows).where(F.col("ingestion_time").isNotNull())
-    wh.overwrite_partitions(jobs.FACT, fact_rows, ["ingestion_time"])
+    wh.overwrite_partitions(jobs.FACT, fact_rows, ["ingestion_time"], dealt=True)
     invalid = hours.where(ingestion_time(*[F.col(p).try_cast("int") for p in PARTS]).isNull())
     if not invalid.isEmpty():
         base = wh.table(jobs.BASE)
