@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aerostar.llm.blocks import joined_bytes, mixed, offsets_of, run_hashes, span_hashes, text_blocks, word_spans
 from aerostar.llm.prefilter import maybe_in
-from aerostar.session import stored
+from aerostar.session import passing_tables, stored
 
 WORDS = 5
 # Word counts are kept for this many buckets of words, whatever the vocabulary.
@@ -272,28 +272,31 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs, text = docs.select("doc_id", "text"), F.col("text")
     levels, place = word_levels(docs), F.struct("doc_id", "line")
 
-    first = stored(docs.select("doc_id", F.inline(first_tokens(text, levels, similarity))), "first_tokens")
-    lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line", "letters")
-    equal = stored(lines.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                   .where("first < last").select("digest", "rarest", "first"), "equal_lines")
-    copies = (maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
-              .select("doc_id", "line", F.col("first").alias("match"), "letters").distinct())
-
-    # Sets that can match a different one: at best that one has a single token more.
-    first = first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
-    # Tokens that at least two different sets have among their first ones, and those sets.
-    shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                    .where("low < high").select("token"), "shared_tokens")
-    members = stored(maybe_in(first, "token", shared).join(shared, "token")
-                     .groupBy("token", "digest").agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("place").alias("place"))
-                     .select("token", "digest", "size", "place", "at.*"), "members")
-    work = stored(work_on_tokens(with_partners(members, similarity)), "work")
-    lines = stored(wanted_lines(docs, work), "lines")
-    similar = compare(work.join(lines, ["doc_id", "line"]), levels, similarity).select(
-        "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"),
-        F.lit(-1).alias("letters"))
-    return (copies.union(similar).groupBy("doc_id", "line")
-            .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match"), F.max("letters").alias("letters")))
+    # Tables go as soon as the next result is stored: those of all tokens are larger than the documents.
+    with passing_tables(docs.sparkSession) as result:
+        with passing_tables(docs.sparkSession) as of_tokens:
+            first = stored(docs.select("doc_id", F.inline(first_tokens(text, levels, similarity))), "first_tokens")
+            lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line", "letters")
+            equal = stored(lines.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                           .where("first < last").select("digest", "rarest", "first"), "equal_lines")
+            copies = of_tokens(maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
+                               .select("doc_id", "line", F.col("first").alias("match"), "letters").distinct(), "copies")
+
+            # Sets that can match a different one: at best that one has a single token more.
+            first = first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
+            # Tokens that at least two different sets have among their first ones, and those sets.
+            shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+                            .where("low < high").select("token"), "shared_tokens")
+            members = stored(maybe_in(first, "token", shared).join(shared, "token")
+                             .groupBy("token", "digest").agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("place").alias("place"))
+                             .select("token", "digest", "size", "place", "at.*"), "members")
+            work = of_tokens(work_on_tokens(with_partners(members, similarity)), "work")
+        lines = stored(wanted_lines(docs, work), "lines")
+        similar = compare(work.join(lines, ["doc_id", "line"]), levels, similarity).select(
+            "doc_id", "line", F.struct(F.col("first_id").alias("doc_id"), F.col("first_line").alias("line")).alias("match"),
+            F.lit(-1).alias("letters"))
+        return result(copies.union(similar).groupBy("doc_id", "line")
+                      .agg(F.count("*").alias("n_matches"), F.min("match").alias("first_match"), F.max("letters").alias("letters")), "repeated_lines")
 
 
 def without_chance_matches(repeated: DataFrame, least_letters: int = 12, least_documents: int = 20) -> DataFrame:
@@ -303,7 +306,6 @@ def without_chance_matches(repeated: DataFrame, least_letters: int = 12, least_d
     copies. A line under five words stays listed only if it has ``least_letters`` bytes of
     letters and stands in ``least_documents`` documents or more, as page footers do.
     """
-    repeated = stored(repeated, "repeated_lines")
     short = repeated.where(F.col("letters") >= least_letters)
     common = (short.groupBy("first_match").agg(F.count_distinct("doc_id").alias("n"))
               .where(F.col("n") >= least_documents - 1).select("first_match"))

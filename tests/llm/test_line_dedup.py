@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from aerostar.llm import line_dedup
+from aerostar.session import shared_root
 from tests.llm.helpers import documents, odd_texts, prose
 
 
@@ -87,3 +89,11 @@ def test_removing_half_of_very_many_lines(spark):
     docs = documents(spark, ["\n".join(map(str, range(number)))])
     odd = spark.range(1, number, 2).selectExpr("0L as doc_id", "cast(id as int) as line")
     assert line_dedup.without_lines(docs, odd).first().text == "\n".join(map(str, range(0, number, 2)))
+
+
+def test_only_the_result_is_left_on_disk(spark):
+    shared = Path(shared_root(spark).removeprefix("file:"), "aerostar")
+    before = set(shared.glob("*"))
+    repeated = line_dedup.repeated_lines(documents(spark, [prose(3, 30), prose(3, 30), prose(3, 29), "a b", "a b"]))
+    assert {folder.name.rpartition("-")[0] for folder in set(shared.glob("*")) - before} == {"repeated_lines"}
+    assert repeated.count() == 3
