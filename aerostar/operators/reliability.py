@@ -9,6 +9,9 @@ from aerostar.functions.paths import path_hour, station_id_from_path
 from aerostar.operators.landing import current_files, decode_weather_body
 from aerostar.session import stored
 
+# Landed files that one task compares or counts, however many there are.
+TASK_FILES = 1 << 17
+
 
 def station_uptime(reading_docs: DataFrame, weather_docs: DataFrame) -> DataFrame:
     """Per station and day, the hours in which both feeds delivered, and the station's rank.
@@ -18,16 +21,20 @@ def station_uptime(reading_docs: DataFrame, weather_docs: DataFrame) -> DataFram
     station delivered counts from the station's own first day on. The station
     with the lowest uptime over all its days has rank 1.
     """
-    def hours(docs: DataFrame, feed: str, up) -> DataFrame:
+    # Paths take little room in a shuffle and much in memory, so tasks are sized by their files.
+    reading_tasks, weather_tasks = (1 + docs.count() // TASK_FILES for docs in (reading_docs, weather_docs))
+
+    def hours(docs: DataFrame, feed: str, up, tasks: int) -> DataFrame:
         # Texts are judged before files are compared, so none is sorted or shuffled.
         judged = docs.select("source_path", "landed_at", "doc_id", up.alias("up"))
-        return current_files(judged).select(
+        return current_files(judged.repartition(tasks, "source_path")).select(
             station_id_from_path("source_path").cast("bigint").alias("station_id"),
             path_hour("source_path", feed).alias("hour"), F.lit(feed).alias("feed"), "up")
 
-    files = (hours(reading_docs, "openaq", F.lit(True))
-             .union(hours(weather_docs, "weather", decode_weather_body("body")["has_current"]))
-             .where("station_id is not null and hour is not null"))
+    files = (hours(reading_docs, "openaq", F.lit(True), reading_tasks)
+             .union(hours(weather_docs, "weather", decode_weather_body("body")["has_current"], weather_tasks))
+             .where("station_id is not null and hour is not null")
+             .repartition(reading_tasks + weather_tasks, "station_id"))
     per_day = stored(files.groupBy("station_id", "hour")
                      .agg((F.count_if(F.col("up") & (F.col("feed") == "openaq")) > 0).alias("read"),
                           (F.count_if(F.col("up") & (F.col("feed") == "weather")) > 0).alias("seen"))

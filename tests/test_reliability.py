@@ -61,6 +61,16 @@ def test_uptime_compares_files_without_their_texts(spark, monkeypatch):
     assert len(compared) == 2 and not {"body", "results"} & {name for columns in compared for name in columns}
 
 
+def test_uptime_tasks_hold_few_files_however_many_there_are(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(reliability, "TASK_FILES", 2, raising=False)
+    monkeypatch.setattr(reliability, "current_files", lambda docs: tasks.append(docs.rdd.getNumPartitions()) or current_files(docs))
+    readings, weather, _ = fixture.tables(spark)
+    up = {row.station_id: row.up_hours for row in reliability.station_uptime(readings, weather).collect()}
+    assert up == {101: 2, 102: 1}
+    assert tasks == [1 + docs.count() // 2 for docs in (readings, weather)] and min(tasks) > 1
+
+
 def test_drift_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     latest = {}
