@@ -114,29 +114,40 @@ def prefix_length(size, similarity: float):
 
 
 def first_tokens(text: Column, levels: np.ndarray, similarity: float) -> Column:
-    """array<struct<token, line, digest, size, place, letters>>: the first tokens of every line of each text.
+    """array<struct<line, digest, size, letters, tokens>>: the first tokens of every line of each text.
 
-    ``size`` is the size of the line's token set. Lines with equal token sets agree in digest and in the token at place 0.
+    ``size`` is the size of the line's whole token set. Lines with equal token sets agree in digest and in their first token.
     """
-    kind = pa.list_(pa.struct([("token", pa.int64()), ("line", pa.int32()), ("digest", pa.int64()),
-                              ("size", pa.int32()), ("place", pa.int32()), ("letters", pa.int32())]))
+    kind = pa.list_(pa.struct([("line", pa.int32()), ("digest", pa.int64()), ("size", pa.int32()),
+                              ("letters", pa.int32()), ("tokens", pa.list_(pa.int64()))]))
 
     def listed(texts: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(texts, BLOCK):
             sets = LineSets(block, levels)
-            place = np.arange(len(sets.tokens)) - np.repeat(sets.starts[:-1], sets.sizes)
-            first = place < np.repeat(prefix_length(sets.sizes, similarity), sets.sizes)
-            number = np.repeat(np.arange(len(sets.sizes)), sets.sizes)[first]
+            lengths = prefix_length(sets.sizes, similarity)
+            first = np.arange(len(sets.tokens)) - np.repeat(sets.starts[:-1], sets.sizes) < np.repeat(lengths, sets.sizes)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             rows = pa.StructArray.from_arrays(
-                [pa.array(sets.tokens[first]), pa.array(sets.line[number].astype(np.int32)),
-                 pa.array(sets.digest[number]), pa.array(sets.sizes[number].astype(np.int32)),
-                 pa.array(place[first].astype(np.int32)), pa.array(sets.letters[number].astype(np.int32))], fields=list(kind.value_type))
-            ends = np.searchsorted(sets.owner[number], np.arange(len(block) + 1)).astype(np.int32)
+                [pa.array(sets.line.astype(np.int32)), pa.array(sets.digest), pa.array(sets.sizes.astype(np.int32)),
+                 pa.array(sets.letters.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.tokens[first]))],
+                fields=list(kind.value_type))
+            ends = np.searchsorted(sets.owner, np.arange(len(block) + 1)).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), rows))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return F.arrow_udf(listed, "array<struct<token:bigint,line:int,digest:bigint,size:int,place:int,letters:int>>")(text)
+    return F.arrow_udf(listed, "array<struct<line:int,digest:bigint,size:int,letters:int,tokens:array<bigint>>>")(text)
+
+
+def shared_tokens(first: DataFrame) -> DataFrame:
+    """The tokens that at least two different sets have among their first ones.
+
+    Half of the tokens are grouped at a time, as their shuffle takes more disk than anything else here.
+    """
+    halves = [stored(first.where(F.col("token").bitwiseAND(1) == half).groupBy("token")
+                     .agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+                     .where("low < high").select("token"), "shared_tokens") for half in (0, 1)]
+    return halves[0].union(halves[1])
 
 
 def wanted_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -276,17 +287,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     with passing_tables(docs.sparkSession) as result:
         with passing_tables(docs.sparkSession) as of_tokens:
             first = stored(docs.select("doc_id", F.inline(first_tokens(text, levels, similarity))), "first_tokens")
-            lines = first.where(F.col("place") == 0).select("digest", F.col("token").alias("rarest"), "doc_id", "line", "letters")
+            lines = first.select("digest", F.get("tokens", F.lit(0)).alias("rarest"), "doc_id", "line", "letters")
             equal = stored(lines.groupBy("digest", "rarest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                            .where("first < last").select("digest", "rarest", "first"), "equal_lines")
             copies = of_tokens(maybe_in(lines, "digest", equal).join(equal, ["digest", "rarest"]).where(place > F.col("first"))
                                .select("doc_id", "line", F.col("first").alias("match"), "letters").distinct(), "copies")
 
             # Sets that can match a different one: at best that one has a single token more.
-            first = first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
-            # Tokens that at least two different sets have among their first ones, and those sets.
-            shared = stored(first.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                            .where("low < high").select("token"), "shared_tokens")
+            first = (first.where(F.col("size") >= similarity * (F.col("size") + 1) - SLACK)
+                     .select("doc_id", "line", "digest", "size", F.posexplode("tokens").alias("place", "token")))
+            shared = shared_tokens(first)
             members = stored(maybe_in(first, "token", shared).join(shared, "token")
                              .groupBy("token", "digest").agg(F.min(place).alias("at"), F.first("size").alias("size"), F.first("place").alias("place"))
                              .select("token", "digest", "size", "place", "at.*"), "members")

@@ -97,3 +97,12 @@ def test_only_the_result_is_left_on_disk(spark):
     repeated = line_dedup.repeated_lines(documents(spark, [prose(3, 30), prose(3, 30), prose(3, 29), "a b", "a b"]))
     assert {folder.name.rpartition("-")[0] for folder in set(shared.glob("*")) - before} == {"repeated_lines"}
     assert repeated.count() == 3
+
+
+def test_tokens_are_shuffled_in_halves(spark, monkeypatch):
+    grouped, stored = [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: grouped.append(name) or stored(rows, name))
+    words = prose(4, 40).split()
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[1:])]
+    assert line_dedup.repeated_lines(documents(spark, texts)).count() == 2
+    assert grouped.count("shared_tokens") == 2
